@@ -9,7 +9,7 @@ import pytest
 from compare import compare
 from conftest import data_dir
 
-MODULES = ("core",)
+MODULES = ("core", "reports", "analytics")
 
 
 def _cases():
