@@ -85,8 +85,8 @@ def versions(kept_patients: DataFrame, amended: DataFrame) -> DataFrame:
     )
 
 
-def deidentify(hist: DataFrame) -> DataFrame:
-    """History rows as the patient dimension shows them."""
+def deidentify(hist: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """History rows as the patient dimension shows them (plus ``keep``)."""
     return hist.select(
         hash_id("patient_id").alias("patient_id_hash"),
         mask_name("first_name").alias("first_name"),
@@ -96,4 +96,5 @@ def deidentify(hist: DataFrame) -> DataFrame:
         "effective_from",
         "effective_to",
         "is_current",
+        *keep,
     )
