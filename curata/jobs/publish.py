@@ -37,7 +37,8 @@ def emr_curation_from_extracts(
 def curated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the seven curated tables, replacing earlier ones; counts as read back."""
     output_dir = output_dir or new_run_dir(spark, "curated_publish")
-    run = stage(spark, Curation.from_feeds(spark, data_dir), f"{output_dir}/_staging")
+    run = Curation.from_feeds(spark, data_dir)
+    stage(spark, run, f"{output_dir}/_staging")
     paths = tables.publish(run.curated(), f"{output_dir}/{CURATED}")
     AuditTrail(spark, f"{output_dir}/audit").append([("EXPORT", "EMR_OUTPUT", f"{output_dir}/{CURATED}")])
     return counts_frame(spark, tables.read_back_counts(spark, paths))
@@ -47,7 +48,8 @@ def quarantine_export(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish the three quarantines partitioned by rule; rows per entity, rule
     and severity as read back."""
     output_dir = output_dir or new_run_dir(spark, "quarantine_export")
-    run = stage(spark, Curation.from_feeds(spark, data_dir), f"{output_dir}/_staging")
+    run = Curation.from_feeds(spark, data_dir)
+    stage(spark, run, f"{output_dir}/_staging")
     root = f"{output_dir}/{QUARANTINE}"
     paths = tables.publish_partitioned(spark, run.quarantines(), root)
     AuditTrail(spark, f"{output_dir}/audit").append([("EXPORT", "QUARANTINE_OUTPUT", root)])
@@ -68,7 +70,8 @@ def encrypted_export(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_dir or new_run_dir(spark, "encrypted_export")
     key = key or os.urandom(32)
-    run = stage(spark, Curation.from_feeds(spark, data_dir), f"{output_dir}/_staging")
+    run = Curation.from_feeds(spark, data_dir)
+    stage(spark, run, f"{output_dir}/_staging")
     path = tables.encrypt_tables(spark, run.curated(), output_dir, key)
     wrong = bytes(b ^ 0xFF for b in key)
     leaked = sum(df.count() for df in tables.read_encrypted(spark, path, wrong).values())
