@@ -91,7 +91,14 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 
 def _serial_to_text(value: str, date1904: bool) -> str:
     days = float(value)
-    epoch = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+    if date1904:
+        epoch = dt.datetime(1904, 1, 1)
+    elif days < 60:
+        # The 1900 system counts a 29 February 1900 that never existed, so
+        # serials before it are one day off the usual epoch.
+        epoch = dt.datetime(1899, 12, 31)
+    else:
+        epoch = dt.datetime(1899, 12, 30)
     stamp = epoch + dt.timedelta(days=days)
     if stamp.time() == dt.time(0):
         return stamp.date().isoformat()
