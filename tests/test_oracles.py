@@ -9,7 +9,7 @@ import pytest
 from compare import compare
 from conftest import data_dir
 
-MODULES = ("core", "reports", "analytics")
+MODULES = ("core", "reports", "analytics", "audit", "workbooks")
 
 
 def _cases():
