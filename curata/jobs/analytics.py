@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curata.functions.dates import age_years
 from curata.functions.text import PLAIN_DECIMAL, fold, strip_ws
 from curata.operators.rules import RULE, SEVERITY
+from curata.operators.sequence import with_neighbor, with_running
 from curata.plans.curation import Curation
 
 WIDE_TESTS = ("CBC", "HBA1C", "LDL", "TSH", "GLUCOSE")
@@ -24,48 +25,47 @@ def _patient_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _per_patient():
-    return Window.partitionBy("patient_id_hash").orderBy("visit_date", "visit_id")
+PATIENT = ["patient_id_hash"]
+VISIT_ORDER = ["visit_date", "visit_id"]
+
+
+def _month_bucket():
+    # Visits are ordered by date, so 30-day buckets follow the order and split
+    # even a patient with a huge number of visits into many tasks.
+    return F.floor(F.unix_date(F.to_date("visit_date")) / F.lit(30))
+
+
+def _days_between(earlier: str, later: str):
+    return F.datediff(F.to_date(later), F.to_date(earlier))
 
 
 def visit_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the same patient's previous visit."""
     v = _patient_visits(spark, data_dir)
-    w = _per_patient()
-    prev_date = F.lag("visit_date").over(w)
-    return v.select(
-        "visit_id",
-        "patient_id_hash",
-        F.lag("visit_id").over(w).alias("prev_visit_id"),
-        F.datediff(F.to_date("visit_date"), F.to_date(prev_date)).alias("gap_days"),
-    )
+    n = with_neighbor(v, PATIENT, VISIT_ORDER, ["visit_id", "visit_date"], _month_bucket())
+    return n.select("visit_id", "patient_id_hash", "prev_visit_id", _days_between("prev_visit_date", "visit_date").alias("gap_days"))
 
 
 def visit_episodes(spark: SparkSession, data_dir: str, gap: int = 30) -> DataFrame:
     """Care episodes: a new one starts after more than ``gap`` days without a visit."""
     v = _patient_visits(spark, data_dir)
-    w = _per_patient()
-    gap_days = F.datediff(F.to_date("visit_date"), F.to_date(F.lag("visit_date").over(w)))
-    v = v.withColumn("_start", (gap_days.isNull() | (gap_days > gap)).cast("int"))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v = v.withColumn("episode_no", F.sum("_start").over(running).cast("int"))
-    first = Window.partitionBy("patient_id_hash", "episode_no").orderBy("visit_date", "visit_id")
-    return v.select(
-        "visit_id", "patient_id_hash", "episode_no", F.to_date(F.first("visit_date").over(first)).alias("episode_start")
-    )
+    n = with_neighbor(v, PATIENT, VISIT_ORDER, ["visit_date"], _month_bucket())
+    gap_days = _days_between("prev_visit_date", "visit_date")
+    n = n.withColumn("_start", (gap_days.isNull() | (gap_days > gap)).cast("int"))
+    n = n.withColumn("_start_date", F.when(F.col("_start") == 1, F.to_date("visit_date")))
+    n = with_running(n, PATIENT, VISIT_ORDER, "_start", "episode_no", _month_bucket(), "sum")
+    # Dates never decrease along the order, so the latest start so far is the
+    # running maximum of start dates.
+    n = with_running(n, PATIENT, VISIT_ORDER, "_start_date", "episode_start", _month_bucket(), "max")
+    return n.select("visit_id", "patient_id_hash", F.col("episode_no").cast("int").alias("episode_no"), "episode_start")
 
 
 def revisit_within_30d(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Completed visits followed by the patient's next completed visit within ``days``."""
     v = _patient_visits(spark, data_dir).filter(fold("visit_status") == "completed")
-    w = _per_patient()
-    v = v.select(
-        "visit_id",
-        "patient_id_hash",
-        F.lead("visit_id").over(w).alias("next_visit_id"),
-        F.datediff(F.to_date(F.lead("visit_date").over(w)), F.to_date("visit_date")).alias("days_to_next"),
-    )
-    return v.filter((F.col("days_to_next") >= 0) & (F.col("days_to_next") <= days))
+    n = with_neighbor(v, PATIENT, VISIT_ORDER, ["visit_id", "visit_date"], _month_bucket(), prefix="next_", following=True)
+    out = n.select("visit_id", "patient_id_hash", "next_visit_id", _days_between("visit_date", "next_visit_date").alias("days_to_next"))
+    return out.filter((F.col("days_to_next") >= 0) & (F.col("days_to_next") <= days))
 
 
 def follow_up_kept(spark: SparkSession, data_dir: str, tolerance: int = 7) -> DataFrame:

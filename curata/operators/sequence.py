@@ -2,53 +2,93 @@
 
 A plain ``Window.partitionBy(group).orderBy(pos)`` sends a whole group to one
 task.  When a group can be arbitrarily large (one log file holding a third of
-all lines), these operators cut it into buckets of consecutive positions,
-work inside each bucket with an ordinary window, and stitch bucket edges
-together through a per-bucket summary table that is tiny next to the data
-(one row per bucket).
+all lines, one patient holding a third of all visits), these operators cut
+it into buckets of consecutive positions (``bucket`` is a numeric expression
+that never decreases along the order, such as a line number or a day
+number), work inside each bucket with an ordinary window, and stitch bucket
+edges together through a per-bucket summary table that is tiny next to the
+data (one row per non-empty bucket).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 
 
-def _bucketed(df: DataFrame, order: str, width: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(width)))
+def _prepare(df: DataFrame, bucket: Column) -> DataFrame:
+    return df.withColumn(BUCKET, bucket)
 
 
-def with_previous(df: DataFrame, group: Sequence[str], order: str, cols: Sequence[str], width: int = 1 << 16, prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<col>``: the values of the previous row of the same group in
-    ``order`` (a unique numeric position), null for the group's first row."""
+def _order_cols(order: Sequence[str]) -> list[Column]:
+    return [F.col(c) for c in order]
+
+
+def with_neighbor(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    bucket: Column,
+    prefix: str = "prev_",
+    following: bool = False,
+) -> DataFrame:
+    """Add ``<prefix><col>``: the values of the row before (or, with
+    ``following``, after) this one within its group, in ``order`` (which must
+    order rows completely); null at the group's edge."""
     group = list(group)
-    b = _bucketed(df, order, width)
-    inner = Window.partitionBy(*group, BUCKET).orderBy(order)
+    b = _prepare(df, bucket)
+    inner = Window.partitionBy(*group, BUCKET).orderBy(*_order_cols(order))
     packed = F.struct(*[F.col(c).alias(c) for c in cols])
-    b = b.withColumn("_prev", F.lag(packed).over(inner)).withColumn("_first", F.lag(F.col(order)).over(inner).isNull())
-    last = b.groupBy(*group, BUCKET).agg(F.max_by(packed, F.col(order)).alias("_last"))
+    step = F.lead if following else F.lag
+    # A literal's neighbour is null only at the bucket's edge.
+    b = b.withColumn("_nb", step(packed).over(inner)).withColumn("_edge", step(F.lit(1)).over(inner).isNull())
+    key = F.struct(*_order_cols(order))
+    pick = F.min_by if following else F.max_by
+    edge = b.groupBy(*group, BUCKET).agg(pick(packed, key).alias("_end"))
     across = Window.partitionBy(*group).orderBy(BUCKET)
-    carry = last.select(*group, BUCKET, F.lag("_last").over(across).alias("_carry"))
+    carry = edge.select(*group, BUCKET, step("_end").over(across).alias("_carry"))
     joined = b.join(carry, [*group, BUCKET], "left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    return joined.select(
-        *df.columns, *[prev[c].alias(f"{prefix}{c}") for c in cols]
-    )
+    value = F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_nb"))
+    return joined.select(*df.columns, *[value[c].alias(f"{prefix}{c}") for c in cols])
 
 
-def with_running_sum(df: DataFrame, group: Sequence[str], order: str, value: str, out: str, width: int = 1 << 16) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the group's rows up to and
-    including this one in ``order`` (a unique numeric position)."""
+def with_previous(df: DataFrame, group: Sequence[str], order: str, cols: Sequence[str], width: int = 1 << 16, prefix: str = "prev_") -> DataFrame:
+    """Previous row's ``cols`` by a unique numeric position ``order``."""
+    return with_neighbor(df, group, [order], cols, F.floor(F.col(order) / F.lit(width)), prefix)
+
+
+def with_running(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    bucket: Column,
+    how: str = "sum",
+) -> DataFrame:
+    """Add ``out``: the running ``sum`` or ``max`` of ``value`` over the
+    group's rows up to and including this one, in ``order``."""
     group = list(group)
-    b = _bucketed(df, order, width)
-    inner = Window.partitionBy(*group, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_local", F.sum(value).over(inner))
-    totals = b.groupBy(*group, BUCKET).agg(F.sum(value).alias("_total"))
+    agg = {"sum": F.sum, "max": F.max}[how]
+    b = _prepare(df, bucket)
+    inner = Window.partitionBy(*group, BUCKET).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_local", agg(value).over(inner))
+    totals = b.groupBy(*group, BUCKET).agg(agg(value).alias("_total"))
     before = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, BUCKET, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    offsets = totals.select(*group, BUCKET, agg("_total").over(before).alias("_carry"))
     joined = b.join(offsets, [*group, BUCKET], "left")
-    return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).alias(out))
+    if how == "sum":
+        result = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+    else:
+        result = F.greatest(F.col("_local"), F.col("_carry"))
+    return joined.select(*df.columns, result.alias(out))
+
+
+def with_running_sum(df: DataFrame, group: Sequence[str], order: str, value: str, out: str, width: int = 1 << 16) -> DataFrame:
+    """Running sum of ``value`` by a unique numeric position ``order``."""
+    return with_running(df, group, [order], value, out, F.floor(F.col(order) / F.lit(width)), "sum")
