@@ -15,11 +15,12 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.dates import ltz_micros, ntz_micros
 from curata.functions.text import fold
+from curata.operators.sequence import with_running
 
 MISSED = ("cancelled", "no show")
 DAY_MICROS = 86_400_000_000
@@ -48,10 +49,19 @@ def visit_features(fact_visit: DataFrame) -> DataFrame:
         F.dayofweek("visit_date").cast("double").alias("weekday"),
         ((ntz_micros("visit_date") - ltz_micros("extracted_at")) / F.lit(DAY_MICROS)).alias("lead_days"),
     )
-    w = Window.partitionBy("patient_id_hash").orderBy("visit_date", "visit_id").rowsBetween(Window.unboundedPreceding, -1)
-    known = F.col("patient_id_hash").isNotNull()
-    v = v.withColumn("prior_visits", F.when(known, F.count(F.lit(1)).over(w)).otherwise(0).cast("double"))
-    v = v.withColumn("prior_missed", F.when(known, F.coalesce(F.sum("label").over(w), F.lit(0.0))).otherwise(0.0))
+    # Earlier visits and misses of the same patient: running sums over 30-day
+    # buckets (so a patient with a huge history still spreads over many
+    # tasks), minus the visit itself.
+    known = v.filter(F.col("patient_id_hash").isNotNull()).withColumn("_one", F.lit(1)).withColumn("_miss", F.coalesce("label", F.lit(0.0)))
+    bucket = F.floor(F.unix_date(F.to_date("visit_date")) / F.lit(30))
+    order = ["visit_date", "visit_id"]
+    known = with_running(known, ["patient_id_hash"], order, "_one", "_seen", bucket, "sum")
+    known = with_running(known, ["patient_id_hash"], order, "_miss", "_missed", bucket, "sum")
+    known = known.withColumn("prior_visits", (F.col("_seen") - 1).cast("double")).withColumn(
+        "prior_missed", (F.col("_missed") - F.col("_miss")).cast("double")
+    ).drop("_one", "_miss", "_seen", "_missed")
+    unknown = v.filter(F.col("patient_id_hash").isNull()).withColumns({"prior_visits": F.lit(0.0), "prior_missed": F.lit(0.0)})
+    v = known.unionByName(unknown)
     return v.fillna({"site": "(none)", "provider_id": "(none)", "lead_days": 0.0, "month": 0.0, "weekday": 0.0}).withColumn(
         "site", F.when(F.col("site") == "", "(none)").otherwise(F.col("site"))
     )
