@@ -149,3 +149,33 @@ def small_cell_groups(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     dp = _run(spark, data_dir).dim_patient()
     agg = dp.groupBy(F.year("date_of_birth").alias("birth_year"), "gender").agg(F.count(F.lit(1)).alias("patients"))
     return agg.filter(F.col("patients") < k)
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per entity, rule and feed month (month of extraction), with
+    the month's row count and failure share, to see quality drift per source."""
+    run = _run(spark, data_dir)
+    parts = None
+    for entity, tagged in (("patients", run.tagged_patients), ("visits", run.tagged_visits), ("labs", run.tagged_labs)):
+        part = tagged.select(F.lit(entity).alias("entity"), F.trunc(F.to_date("extracted_at"), "month").alias("feed_month"), "quarantine_rule", "severity")
+        parts = part if parts is None else parts.unionByName(part)
+    monthly = parts.groupBy("entity", "feed_month").agg(F.count(F.lit(1)).alias("month_rows"))
+    failed = parts.filter(F.col("quarantine_rule").isNotNull()).groupBy("entity", "feed_month", "quarantine_rule", "severity").agg(
+        F.count(F.lit(1)).alias("failed_rows")
+    )
+    out = failed.join(monthly, ["entity", "feed_month"], "inner")
+    return out.select(
+        "entity", "feed_month", "quarantine_rule", "severity", "failed_rows", "month_rows",
+        (F.col("failed_rows") / F.col("month_rows")).alias("failed_share"),
+    )
+
+
+def provider_code_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: kept visits, visits whose code is missing or unknown to
+    the reference, and their share, to target coding feedback."""
+    fv = _run(spark, data_dir).fact_visit()
+    agg = fv.groupBy("provider_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(~F.col("icd_valid_flag")).alias("invalid_code_visits"),
+    )
+    return agg.withColumn("invalid_share", F.col("invalid_code_visits") / F.col("visits"))

@@ -99,3 +99,22 @@ NULL_TOKEN_PROFILE_SQL = "\nUNION ALL ".join(
         _profile("patient_amendments", ("patient_id", "first_name", "last_name", "date_of_birth", "gender", "change_type")),
     ]
 )
+
+QUARANTINE_TREND_SQL = _CHAIN + """,
+t AS (
+  SELECT 'patients' AS entity, extracted_at, quarantine_rule,
+         CASE WHEN quarantine_rule IS NOT NULL THEN 'ERROR' END AS severity FROM tagged_patients
+  UNION ALL SELECT 'visits', extracted_at, quarantine_rule, severity FROM tagged_visits
+  UNION ALL SELECT 'labs', extracted_at, quarantine_rule,
+         CASE WHEN quarantine_rule IS NOT NULL THEN 'ERROR' END FROM tagged_labs),
+m AS (SELECT entity, CAST(date_trunc('month', CAST(extracted_at AS DATE)) AS DATE) AS feed_month, quarantine_rule, severity FROM t),
+tot AS (SELECT entity, feed_month, count(*) AS month_rows FROM m GROUP BY 1, 2)
+SELECT m.entity, m.feed_month, quarantine_rule, severity, count(*) AS failed_rows, any_value(tot.month_rows) AS month_rows,
+       count(*) / any_value(tot.month_rows) AS failed_share
+FROM m JOIN tot USING (entity, feed_month) WHERE quarantine_rule IS NOT NULL
+GROUP BY m.entity, m.feed_month, quarantine_rule, severity"""
+
+PROVIDER_CODE_VALIDITY_SQL = _CHAIN + """
+SELECT provider_id, count(*) AS visits, count(*) FILTER (WHERE NOT icd_valid_flag) AS invalid_code_visits,
+       count(*) FILTER (WHERE NOT icd_valid_flag) / count(*) AS invalid_share
+FROM fact_visit GROUP BY provider_id"""
