@@ -62,31 +62,66 @@ def with_previous(df: DataFrame, group: Sequence[str], order: str, cols: Sequenc
     return with_neighbor(df, group, [order], cols, F.floor(F.col(order) / F.lit(width)), prefix)
 
 
-def with_running(
+def with_running_many(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    value: str,
-    out: str,
+    specs: Sequence[tuple[str, str, str]],
     bucket: Column,
-    how: str = "sum",
 ) -> DataFrame:
-    """Add ``out``: the running ``sum`` or ``max`` of ``value`` over the
-    group's rows up to and including this one, in ``order``."""
+    """Add running aggregates in one pass: each spec is ``(value, out, how)``
+    with ``how`` one of ``sum``, ``max`` or ``last`` (the last non-null value
+    so far), over the group's rows up to and including this one in ``order``."""
     group = list(group)
-    agg = {"sum": F.sum, "max": F.max}[how]
     b = _prepare(df, bucket)
+    key = F.struct(*_order_cols(order))
     inner = Window.partitionBy(*group, BUCKET).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_local", agg(value).over(inner))
-    totals = b.groupBy(*group, BUCKET).agg(agg(value).alias("_total"))
     before = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, BUCKET, agg("_total").over(before).alias("_carry"))
+    local, totals, carries = [], [], []
+    for i, (value, _, how) in enumerate(specs):
+        v = F.col(value)
+        if how == "sum":
+            local.append(F.sum(v).over(inner).alias(f"_l{i}"))
+            totals.append(F.sum(v).alias(f"_t{i}"))
+            carries.append(F.sum(f"_t{i}").over(before).alias(f"_c{i}"))
+        elif how == "max":
+            local.append(F.max(v).over(inner).alias(f"_l{i}"))
+            totals.append(F.max(v).alias(f"_t{i}"))
+            carries.append(F.max(f"_t{i}").over(before).alias(f"_c{i}"))
+        elif how == "last":
+            local.append(F.last(v, ignorenulls=True).over(inner).alias(f"_l{i}"))
+            totals.append(F.max_by(v, F.when(v.isNotNull(), key)).alias(f"_t{i}"))
+            carries.append(F.last(f"_t{i}", ignorenulls=True).over(before).alias(f"_c{i}"))
+        else:
+            raise ValueError(f"unknown running aggregate {how!r}")
+    b = b.select("*", *local)
+    summary = b.groupBy(*group, BUCKET).agg(*totals)
+    offsets = summary.select(*group, BUCKET, *carries)
     joined = b.join(offsets, [*group, BUCKET], "left")
-    if how == "sum":
-        result = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
-    else:
-        result = F.greatest(F.col("_local"), F.col("_carry"))
-    return joined.select(*df.columns, result.alias(out))
+    results = []
+    for i, (_, out, how) in enumerate(specs):
+        lo, ca = F.col(f"_l{i}"), F.col(f"_c{i}")
+        if how == "sum":
+            results.append((F.coalesce(lo, F.lit(0)) + F.coalesce(ca, F.lit(0))).alias(out))
+        elif how == "max":
+            results.append(F.greatest(lo, ca).alias(out))
+        else:
+            results.append(F.coalesce(lo, ca).alias(out))
+    return joined.select(*df.columns, *results)
+
+
+def with_running(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    bucket: Column,
+    how: str = "sum",
+) -> DataFrame:
+    """Add ``out``: the running ``sum``, ``max`` or ``last`` of ``value`` over
+    the group's rows up to and including this one, in ``order``."""
+    return with_running_many(df, group, order, [(value, out, how)], bucket)
 
 
 def with_running_sum(df: DataFrame, group: Sequence[str], order: str, value: str, out: str, width: int = 1 << 16) -> DataFrame:

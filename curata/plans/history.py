@@ -11,17 +11,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.dates import FEED_DATE_FORMATS, parse_timestamp
 from curata.functions.privacy import hash_id, mask_name
 from curata.functions.text import clean_name, strip_ws
+from curata.operators.sequence import with_neighbor, with_running_many
 from curata.sources.feeds import null_all_tokens
 
 ATTRS = ("first_name", "last_name", "date_of_birth", "gender")
 OPEN_END = dt.datetime(2262, 4, 11, tzinfo=dt.timezone.utc)
 APPLYING = ("UPDATE", "CORRECTION")
+PATIENT = ["patient_id"]
+DAY_MICROS = 86_400_000_000
 
 
 def amendments(raw: DataFrame) -> DataFrame:
@@ -57,31 +60,34 @@ def versions(kept_patients: DataFrame, amended: DataFrame) -> DataFrame:
         "patient_id", *ATTRS, "change_type", F.col("changed_at").alias("_at"), "received_at", "_row", F.lit(1).alias("_kind")
     )
     events = base.unionByName(amend)
-    order = Window.partitionBy("patient_id").orderBy("_at", "_kind", F.col("received_at").asc_nulls_first(), "_row")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    # Each patient's events in change order, worked through in 30-day buckets
+    # so that even a patient with a huge number of amendments spreads over
+    # many tasks.
+    order = ["_at", "_kind", "_recv", "_row"]
+    events = events.withColumn("_recv", F.coalesce(F.unix_micros("received_at"), F.lit(-(2**62))))
+    bucket = F.floor(F.unix_micros("_at") / F.lit(30 * DAY_MICROS))
     is_delete = F.col("change_type") == "DELETE"
-    events = events.withColumn("_deleted_before", F.coalesce(F.max(is_delete.cast("int")).over(before), F.lit(0)) > 0)
-    events = events.filter(~F.col("_deleted_before"))
-    # Attribute state after each event: the last non-null value so far
-    # (a DELETE carries no values, so it leaves the state as it was).
+    events = events.withColumn("_del", is_delete.cast("int"))
+    events = with_running_many(events, PATIENT, order, [("_del", "_dels", "sum")], bucket)
+    # Nothing after a DELETE applies: the patient's history has ended.
+    events = events.filter((F.col("_dels") - F.col("_del")) == 0)
+    # Attribute state after each event: the last non-null value so far (a
+    # DELETE carries no values, so it leaves the state as it was).
     for a in ATTRS:
-        events = events.withColumn(f"_s_{a}", F.last(F.when(~is_delete, F.col(a)), ignorenulls=True).over(upto))
-    state = F.struct(*[F.col(f"_s_{a}") for a in ATTRS])
-    events = events.withColumn("_state", state).withColumn("_prev", F.lag("_state").over(order))
-    opens = (F.col("change_type") == "BASE") | (~is_delete & ~F.col("_state").eqNullSafe(F.col("_prev")))
-    marks = events.filter(opens | is_delete).select(
-        "patient_id", "_at", "_state", is_delete.alias("_delete"), F.col("_kind"), "received_at", "_row"
-    )
-    w = Window.partitionBy("patient_id").orderBy("_at", "_kind", F.col("received_at").asc_nulls_first(), "_row")
-    marks = marks.withColumn("_next_at", F.lead("_at").over(w))
+        events = events.withColumn(f"_v_{a}", F.when(~is_delete, F.col(a)))
+    events = with_running_many(events, PATIENT, order, [(f"_v_{a}", f"_s_{a}", "last") for a in ATTRS], bucket)
+    events = events.withColumn("_state", F.struct(*[F.col(f"_s_{a}") for a in ATTRS]))
+    events = with_neighbor(events, PATIENT, order, ["_state"], bucket)
+    opens = (F.col("change_type") == "BASE") | (~is_delete & ~F.col("_state").eqNullSafe(F.col("prev__state")))
+    marks = events.filter(opens | is_delete).select("patient_id", *order, "_state", is_delete.alias("_delete"))
+    marks = with_neighbor(marks, PATIENT, order, ["_at"], bucket, prefix="next_", following=True)
     opened = marks.filter(~F.col("_delete"))
     return opened.select(
         "patient_id",
         *[F.col(f"_state._s_{a}").alias(a) for a in ATTRS],
         F.col("_at").alias("effective_from"),
-        F.coalesce(F.col("_next_at"), F.lit(OPEN_END)).alias("effective_to"),
-        F.col("_next_at").isNull().alias("is_current"),
+        F.coalesce(F.col("next__at"), F.lit(OPEN_END)).alias("effective_to"),
+        F.col("next__at").isNull().alias("is_current"),
     )
 
 
