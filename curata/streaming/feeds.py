@@ -250,9 +250,15 @@ def workbook_ingest_stream(spark: SparkSession, cells_dir: str, root: str, files
         w.records().write.mode("overwrite").parquet(f"{records}/batch={batch_id}")
         names = cells.select("workbook").distinct()
         names.write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
-        events = w.detect_events() + [("INGEST", r["workbook"], "Data loaded successfully") for r in names.orderBy("workbook").collect()]
-        if events:
-            AuditTrail(spark, f"{root}/audit/batch={batch_id}", run_id=f"batch-{batch_id}").append(events)
+        ingest = spark.read.parquet(f"{ledger}/batch={batch_id}").select(
+            "workbook", F.lit("~").alias("sheet"), F.lit("INGEST").alias("action"), F.col("workbook").alias("entity"),
+            F.lit("Data loaded successfully").alias("details"),
+        )
+        events = w.detect_events().unionByName(ingest)
+        # Each batch's events live in the batch's own folder, rewritten when
+        # the batch is replayed, so a replay never doubles them.
+        audit = AuditTrail(spark, f"{root}/audit/batch={batch_id}", run_id=f"batch-{batch_id}")
+        audit.append_frame(events, ["workbook", "sheet"], mode="overwrite")
 
     q = (
         _stream(spark, cells_dir, "sheet_cells", files_per_batch)

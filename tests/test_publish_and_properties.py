@@ -130,3 +130,18 @@ def test_review_sample_sizes_and_seed(spark):
     assert sizes == {k: min(50, v) for k, v in totals.items()}
     b = analytics.quarantine_review_sample(spark, d)
     assert a.exceptAll(b).count() == 0
+
+
+def test_audit_frame_events_are_numbered_in_order(spark, scratch_dir):
+    from curata.sinks.audit import AuditTrail
+
+    trail = AuditTrail(spark, f"{scratch_dir}/audit", run_id="r1", user="tester")
+    events = spark.createDataFrame(
+        [(f"w{i % 3}.xlsx", f"s{i}", "DETECT", f"s{i}", "CSV_FORMAT_IN_EXCEL") for i in range(7)],
+        "workbook string, sheet string, action string, entity string, details string",
+    ).repartition(3)
+    trail.append_frame(events, ["workbook", "sheet"])
+    trail.append([("INGEST", "ALL", "Data loaded successfully")])
+    got = [(e.seq, e.entity) for e in trail.events().collect()]
+    want_order = sorted((f"w{i % 3}.xlsx", f"s{i}") for i in range(7))
+    assert got == [(i + 1, s) for i, (_, s) in enumerate(want_order)] + [(8, "ALL")]
