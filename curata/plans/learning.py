@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -26,6 +25,37 @@ MISSED = ("cancelled", "no show")
 DAY_MICROS = 86_400_000_000
 
 
+AUC_BUCKETS = 1000
+
+
+def bucketed_auc(scored: DataFrame, score: str = "score", label: str = "label", buckets: int = AUC_BUCKETS) -> float:
+    """Area under the ROC curve from per-bucket positive and negative counts.
+
+    Scores in [0, 1] are cut into ``buckets`` equal bins; pairs in different
+    bins are ordered by their bins and pairs sharing a bin count half.  The
+    aggregate is bounded by the bin count whatever the data size.
+    """
+    b = F.least(F.floor(F.col(score) * buckets), F.lit(buckets - 1)).cast("int")
+    rows = scored.groupBy(b.alias("b")).agg(
+        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("neg"),
+    ).orderBy("b").collect()
+    total_pos = sum(r.pos for r in rows)
+    total_neg = sum(r.neg for r in rows)
+    if not total_pos or not total_neg:
+        return float("nan")
+    wins, neg_below = 0.0, 0
+    for r in rows:
+        wins += r.pos * (neg_below + 0.5 * r.neg)
+        neg_below += r.neg
+    return wins / (total_pos * total_neg)
+
+
+def accuracy(scored: DataFrame, prediction: str = "prediction", label: str = "label") -> float:
+    value = scored.agg(F.avg((F.col(prediction) == F.col(label)).cast("double"))).first()[0]
+    return float(value) if value is not None else float("nan")
+
+
 @dataclass
 class Scored:
     predictions: DataFrame
@@ -83,7 +113,8 @@ def cancellation_risk(fact_visit: DataFrame, seed: int = 7) -> Scored:
     ]
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     model = Pipeline(stages=stages).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
+    held_out = model.transform(test).select("label", vector_to_array("probability")[1].alias("score"))
+    auc = bucketed_auc(held_out)
     final = Pipeline(stages=stages).fit(labelled)
     scheduled = feats.filter(F.col("status") == "scheduled")
     scored = final.transform(scheduled).select(
@@ -116,7 +147,7 @@ def code_suggestions(fact_visit: DataFrame, seed: int = 7, num_features: int = 1
     labelled = indexer.transform(featurize.transform(known))
     bayes = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    accuracy = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(bayes.fit(train).transform(test))
+    held_out = accuracy(bayes.fit(train).transform(test))
     top = train.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1)
     baseline = test.join(top.select("label"), "label").count() / max(test.count(), 1)
     model = bayes.fit(labelled)
@@ -129,4 +160,4 @@ def code_suggestions(fact_visit: DataFrame, seed: int = 7, num_features: int = 1
         F.get(label_of, F.col("prediction").cast("int")).alias("suggested_code"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
-    return Scored(out, accuracy, baseline)
+    return Scored(out, held_out, baseline)
