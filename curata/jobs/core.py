@@ -242,30 +242,37 @@ def scd2_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The de-identified patient dimension."""
     return _run(spark, data_dir).dim_patient()
 
 
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers with at least one kept visit."""
     return _run(spark, data_dir).dim_provider()
 
 
 def dim_icd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code reference with normalised codes, repeats kept."""
     return _run(spark, data_dir).dim_icd.select("icd_code", "icd_description")
 
 
 def fact_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept visits with code-validity flag and pseudonym."""
     return _run(spark, data_dir).fact_visit()
 
 
 def fact_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept lab results with their visit's pseudonym."""
     return _run(spark, data_dir).fact_lab()
 
 
 def provider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept visits per provider."""
     return _run(spark, data_dir).provider_metrics()
 
 
 def diagnosis_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept visits per normalised code."""
     return _run(spark, data_dir).diagnosis_metrics()
 
 
