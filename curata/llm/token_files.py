@@ -40,12 +40,18 @@ from curata.session import new_run_dir
 BLOCK_IDS = 1 << 18
 REMEMBERED = 400_000
 
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]*$"
+
 _PLAIN = "part int, place bigint, doc_ids array<bigint>, sizes array<bigint>, ids binary"
 _CODED = "part int, place bigint, doc_ids array<bigint>, sizes array<bigint>, bits binary, checkpoints array<bigint>"
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words."""
+    """Encodes texts word by word and remembers the ids of words.
+
+    Words of Latin letters are looked up in lower case and without the stops
+    behind them, which this tokenizer encodes by themselves.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,6 +60,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -61,42 +70,73 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
-        self.place.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, flat])
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(f) for f in found], np.int64)
+
+    def _learn(self, words: list[str], joined: bool) -> None:
+        """Remembers words; ``joined`` ones consist of letters, so that many can be
+        encoded as one text and told apart by their last tokens."""
+        if joined:
+            ids, _ = self._encode([" ".join(words[i : i + 500]) for i in range(0, len(words), 500)])
+            sizes = np.diff(np.flatnonzero(self.ends_word[ids]) + 1, prepend=0)
+        else:
+            ids, sizes = self._encode(words)
+        first = len(self.ends) - 1
+        self.place.update(zip(words, range(first, first + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        if len(self.ends) != len(self.place) + 1:
+            raise ValueError("the tokenizer doesn't mark the ends of words")
+
+    def _places(self, words: pa.Array, joined: bool) -> np.ndarray:
+        words = words.to_pylist()
+        if new := list(dict.fromkeys(w for w in words if w not in self.place)):
+            self._learn(new, joined)
+        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words one after another, and where each word ends."""
+        if len(self.place) > REMEMBERED:
+            self._forget()
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        letters = words.filter(plain)
+        stem, rest = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        plain = plain.to_numpy(zero_copy_only=False)
+        stem[plain] = self._places(pc.utf8_rtrim(pc.utf8_lower(letters), ".,"), True)
+        rest[~plain] = self._places(pa.array([""]), False)[0]
+        rest[plain] = self._places(pc.replace_substring_regex(letters, "^[^.,]+", ""), False)
+        stem[~plain] = self._places(words.filter(pa.array(~plain)), False)
+        return _gather(self.ids, self.ends, np.column_stack([stem, rest]).ravel(), 2)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text followed by ``end_id``, and their
         number per text."""
         parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = pc.dictionary_encode(parts.flatten())
-        words = coded.dictionary.to_pylist()
-        if len(self.place) > REMEMBERED:
-            self._forget()
-        if new := [w for w in words if w not in self.place]:
-            self._learn(new)
-        places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
-        # Each text's words are followed by one more entry: the end id.
-        per_text = pc.list_value_length(parts).to_numpy().astype(np.int64)
-        stops = np.cumsum(per_text)
-        begins = np.insert(self.ends[places], stops, len(self.ids))
-        sizes = np.insert(self.ends[places + 1] - self.ends[places], stops, 1)
-        ends = np.cumsum(sizes)
-        ids = np.append(self.ids, np.uint32(end_id))[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        totals = ends[stops + np.arange(len(stops))]
-        return ids, np.diff(totals, prepend=0)
+        ids, ends = self._word_ids(coded.dictionary)
+        # The end id is one more word, put behind each text's own.
+        ids, ends = np.append(ids, np.uint32(end_id)), np.append(ends, ends[-1] + 1)
+        stops = np.cumsum(pc.list_value_length(parts).to_numpy().astype(np.int64))
+        ids, ends = _gather(ids, ends, np.insert(coded.indices.to_numpy().astype(np.int64), stops, len(ends) - 2), 1)
+        return ids, np.diff(ends[stops + np.arange(len(stops)) + 1], prepend=0)
+
+
+def _gather(ids: np.ndarray, ends: np.ndarray, entries: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
+    """Copies the ids of ``entries`` (entry i is ``ids[ends[i]:ends[i + 1]]``) one
+    after another; also where each ``group`` of entries ends, from 0 on."""
+    sizes = ends[entries + 1] - ends[entries]
+    stops = np.cumsum(sizes)
+    out = ids[np.repeat(ends[entries] - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
+    return out, np.concatenate([[0], stops[group - 1 :: group]])
 
 
 def _tokenizing(tokenizer_json: str, end_id: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, place = WordEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.slice(at, 1000)
+            for at in range(0, len(batch), 2000):
+                some = batch.slice(at, 2000)
                 ids, sizes = encoder.encode(some.column("text"), end_id)
                 ends, first = np.cumsum(sizes), 0
                 while first < len(some):
