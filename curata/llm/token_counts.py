@@ -36,10 +36,15 @@ _WHITE = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 _PLAIN_CUT = f" [{_WHITE}]| $"
 _CUT = f" (?=[^{_WHITE}])"
 
+#: A document's number in its block and a frequency share 32 bits; a higher
+#: frequency is listed in several parts.
+_HALF = 16
+_MOST = (1 << _HALF) - 1
+
 #: Frequencies are summed per document in groups of about this many.
 _GROUP = 1 << 21
 
-_LISTED = "unit string, block bigint, row int, doc_id bigint, n_bytes bigint, rows binary, times binary"
+_LISTED = "unit string, block bigint, row int, doc_id bigint, n_bytes bigint, seen binary"
 _COUNTED = "block bigint, row int, doc_id bigint, n_bytes bigint, n_tokens bigint"
 
 
@@ -67,20 +72,25 @@ def _binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId()
-    names = ["unit", "block", "row", "doc_id", "n_bytes", "rows", "times"]
-    for number, batch in enumerate(batches):
+    names = ["unit", "block", "row", "doc_id", "n_bytes", "seen"]
+    small = (batch.slice(at, _MOST) for batch in batches for at in range(0, len(batch), _MOST))
+    for number, batch in enumerate(small):
         block, n = part << 32 | number, len(batch)
         texts = pc.fill_null(batch.column("text"), "")
         nothing = lambda kind, size: pa.nulls(size, kind)
         yield pa.record_batch(
             [nothing(pa.string(), n), pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), batch.column("doc_id"),
-             pc.cast(pc.binary_length(texts), pa.int64()), nothing(pa.binary(), n), nothing(pa.binary(), n)], names)
+             pc.cast(pc.binary_length(texts), pa.int64()), nothing(pa.binary(), n)], names)
         pieces, rows, opens = _pieces(texts)
         coded = pc.dictionary_encode(pieces)
         known = len(coded.dictionary)
         # A piece that opens its text is another unit than the same piece after a space.
         codes = coded.indices.to_numpy().astype(np.int64) + known * opens
         keys, times = np.unique(codes * n + rows, return_counts=True)
+        parts = (times - 1) // _MOST + 1
+        last = np.cumsum(parts) - 1
+        keys, listed = np.repeat(keys, parts), np.full(int(parts.sum()), _MOST)
+        listed[last] = times - (parts - 1) * _MOST
         codes, rows = keys // max(n, 1), keys % max(n, 1)
         starts = np.flatnonzero(np.diff(codes, prepend=-1))
         units = codes[starts]
@@ -89,7 +99,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(starts)
         yield pa.record_batch(
             [units, pa.array(np.full(size, block)), nothing(pa.int32(), size), nothing(pa.int64(), size), nothing(pa.int64(), size),
-             _binary(rows, starts), _binary(times, starts)], names)
+             _binary(rows | listed << _HALF, starts)], names)
 
 
 def _summed(blocks: np.ndarray, rows: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
@@ -122,10 +132,10 @@ def _counter(tokenizer_json: str):
                 continue
             coded = pc.dictionary_encode(batch.column("unit"))
             sizes = np.array([len(e) for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)], np.int64)
-            each = pc.binary_length(batch.column("rows")).to_numpy() // 4
-            join = lambda name: np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint32)
-            tokens = np.repeat(sizes[coded.indices.to_numpy()], each) * join("times")
-            waiting.append((np.repeat(batch.column("block").to_numpy(), each), join("rows"), tokens))
+            each = pc.binary_length(batch.column("seen")).to_numpy() // 4
+            seen = np.frombuffer(b"".join(batch.column("seen").to_pylist()), np.uint32).astype(np.int64)
+            tokens = np.repeat(sizes[coded.indices.to_numpy()], each) * (seen >> _HALF)
+            waiting.append((np.repeat(batch.column("block").to_numpy(), each), seen & _MOST, tokens))
             if sum(len(x[0]) for x in waiting) >= _GROUP:
                 yield _summed(*map(np.concatenate, zip(*waiting, strict=True)))
                 waiting = []

@@ -11,8 +11,8 @@ code for the corpus.  A written folder holds
 * ``code``: the code length of every id that occurs;
 * ``parts``: the number of ids before each part.
 
-Words are encoded by the tokenizers library, each once per task while it is
-remembered.  This needs a tokenizer that drops white space and never lets it
+Words are encoded by the tokenizers library, each once per Python worker while it
+is remembered.  This needs a tokenizer that drops white space and never lets it
 influence its neighbours.
 
 Defined cases: a null text counts as empty and holds only the end id.  Documents
@@ -38,7 +38,7 @@ from curata.session import new_run_dir
 
 #: Ids per block (a longer document is a block of its own) and words remembered.
 BLOCK_IDS = 1 << 18
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]*$"
 
@@ -122,6 +122,17 @@ class WordEncoder:
         return ids, np.diff(ends[stops + np.arange(len(stops)) + 1], prepend=0)
 
 
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, which serves many tasks in turn.  It is
+    kept on the library's module, since this one travels anew with every task."""
+    import tokenizers
+
+    held = getattr(tokenizers, "word_encoder", None)
+    if held is None or held[0] != tokenizer_json:
+        held = tokenizers.word_encoder = (tokenizer_json, WordEncoder(tokenizer_json))
+    return held[1]
+
+
 def _gather(ids: np.ndarray, ends: np.ndarray, entries: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
     """Copies the ids of ``entries`` (entry i is ``ids[ends[i]:ends[i + 1]]``) one
     after another; also where each ``group`` of entries ends, from 0 on."""
@@ -133,7 +144,7 @@ def _gather(ids: np.ndarray, ends: np.ndarray, entries: np.ndarray, group: int)
 
 def _tokenizing(tokenizer_json: str, end_id: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, place = WordEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, place = shared_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 some = batch.slice(at, 2000)
