@@ -89,7 +89,9 @@ class CrossParser:
             self.roots.append(at)
             self.bits.append(np.log2(max(len(samples[name]), 2)))
             at += table.size
-        self.next = np.concatenate(tables) if tables else np.zeros(0, np.int32)
+        # Nothing goes on from the last state: whatever follows opens a phrase.
+        self.closed = at
+        self.next = np.concatenate([*tables, np.full(width, -1, np.int32)])
 
     def read(self, text: str) -> np.ndarray:
         """Symbols of a text, with one separator for all that is between letters."""
@@ -107,9 +109,8 @@ class CrossParser:
         order = np.argsort(begins - ends, kind="stable")
         size, at = (ends - begins)[order], (base + begins)[order].astype(np.int64)
         roots = np.array(self.roots, np.int32)[:, None]
-        # One phrase is open from the start; a symbol that can't continue it opens another.
-        count = np.ones((len(roots), len(order)), np.int64)
-        state = np.repeat(roots, len(order), axis=1)
+        count = np.zeros((len(roots), len(order)), np.int64)
+        state = np.full(count.shape, self.closed, np.int32)
         active = np.searchsorted(-size, -np.arange(size.max(initial=0)), "left")
         for i, n in enumerate(active):
             symbol = data[at[:n] + i]
@@ -117,7 +118,7 @@ class CrossParser:
             stuck = after < 0
             count[:, :n] += stuck
             fresh = self.next[roots + symbol]
-            state[:, :n] = np.where(stuck, np.where(fresh < 0, roots, fresh), after)
+            state[:, :n] = np.where(stuck, np.where(fresh < 0, self.closed, fresh), after)
         total = np.zeros((len(texts), len(roots)), np.int64)
         np.add.at(total, owner[order], count.T)
         return total
