@@ -228,7 +228,10 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str, per_stratum: in
         F.lit("labs").alias("entity"), RULE, SEVERITY, F.concat_ws("|", "visit_id", "test_name").alias("record_key"), F.to_json(F.struct("*")).alias("_row")
     )
     rows = p.unionByName(v).unionByName(lab).filter(F.col(RULE).isNotNull())
-    keyed = rows.withColumn("_k", F.xxhash64(F.lit(seed), "_row"))
+    # Copies of a row are numbered, so that each is drawn by itself.
+    copies = rows.groupBy("entity", RULE, SEVERITY, "record_key", "_row").agg(F.count("*").cast("int").alias("_n"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n")))
+    keyed = rows.withColumn("_k", F.xxhash64(F.lit(seed), "_row", "_copy"))
     # Rows with equal content are interchangeable, so (key, content) orders
     # every stratum completely and the same seed draws the same rows.
     w = Window.partitionBy("entity", RULE).orderBy("_k", "_row")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,11 @@ def patient_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _folded(text: Column) -> Column:
+    """Text for comparison regardless of case; sharp s equals a double s."""
+    return F.replace(F.lower(F.upper(text)), F.lit("ß"), F.lit("ss"))
+
+
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient ids that likely denote one person, grouped transitively.
 
@@ -84,9 +89,9 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     case-folded).
     """
     p = Curation.from_feeds(spark, data_dir).clean_patients.filter(F.col("patient_id").isNotNull())
-    by_id = p.select(F.col("patient_id").alias("id"), F.concat(F.lit("i:"), F.lower(strip_ws("patient_id"))).alias("key"))
+    by_id = p.select(F.col("patient_id").alias("id"), F.concat(F.lit("i:"), _folded(strip_ws("patient_id"))).alias("key"))
     demo_ok = F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("date_of_birth").isNotNull()
-    demo_key = F.concat_ws("\u001f", F.lit("d"), F.lower("first_name"), F.lower("last_name"), F.col("date_of_birth").cast("string"))
+    demo_key = F.concat_ws("\u001f", F.lit("d"), _folded(F.col("first_name")), _folded(F.col("last_name")), F.col("date_of_birth").cast("string"))
     by_demo = p.select(F.col("patient_id").alias("id"), F.when(demo_ok, demo_key).alias("key"))
     comp = connected_components(by_id.unionByName(by_demo))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curata.operators.rules import RULE, SEVERITY
 from curata.plans.curation import Curation, CurationOptions
 from curata.plans.runner import CURATED, QUARANTINE, counts_frame, curate, stage
-from curata.session import new_run_dir
+from curata.session import new_run_dir, staging_dir
 from curata.sinks import tables
 from curata.sinks.audit import AuditTrail
 
@@ -38,8 +38,9 @@ def curated_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the seven curated tables, replacing earlier ones; counts as read back."""
     output_dir = output_dir or new_run_dir(spark, "curated_publish")
     run = Curation.from_feeds(spark, data_dir)
-    stage(spark, run, f"{output_dir}/_staging")
-    paths = tables.publish(run.curated(), f"{output_dir}/{CURATED}")
+    with staging_dir(spark, "staging") as staging:
+        stage(spark, run, staging)
+        paths = tables.publish(run.curated(), f"{output_dir}/{CURATED}")
     AuditTrail(spark, f"{output_dir}/audit").append([("EXPORT", "EMR_OUTPUT", f"{output_dir}/{CURATED}")])
     return counts_frame(spark, tables.read_back_counts(spark, paths))
 
@@ -49,9 +50,10 @@ def quarantine_export(spark: SparkSession, data_dir: str, output_dir: str | None
     and severity as read back."""
     output_dir = output_dir or new_run_dir(spark, "quarantine_export")
     run = Curation.from_feeds(spark, data_dir)
-    stage(spark, run, f"{output_dir}/_staging")
     root = f"{output_dir}/{QUARANTINE}"
-    paths = tables.publish_partitioned(spark, run.quarantines(), root)
+    with staging_dir(spark, "staging") as staging:
+        stage(spark, run, staging)
+        paths = tables.publish_partitioned(spark, run.quarantines(), root)
     AuditTrail(spark, f"{output_dir}/audit").append([("EXPORT", "QUARANTINE_OUTPUT", root)])
     parts = None
     for name, path in paths.items():
@@ -71,8 +73,9 @@ def encrypted_export(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or new_run_dir(spark, "encrypted_export")
     key = key or os.urandom(32)
     run = Curation.from_feeds(spark, data_dir)
-    stage(spark, run, f"{output_dir}/_staging")
-    path = tables.encrypt_tables(spark, run.curated(), output_dir, key)
+    with staging_dir(spark, "staging") as staging:
+        stage(spark, run, staging)
+        path = tables.encrypt_tables(spark, run.curated(), output_dir, key)
     wrong = bytes(b ^ 0xFF for b in key)
     leaked = sum(df.count() for df in tables.read_encrypted(spark, path, wrong).values())
     if leaked:

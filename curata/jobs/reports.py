@@ -85,6 +85,12 @@ def icd_reference_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.filter(F.col("rows") >= 2).withColumn("conflicting", F.col("descriptions") > 1)
 
 
+REFERENCE_CHECKS = (
+    "visit_without_patient", "visit_unknown_code", "visit_unknown_provider",
+    "lab_without_visit", "lab_without_patient", "icd_repeated_code",
+)
+
+
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the star schema's declared references, checks with none omitted."""
     run = _run(spark, data_dir)
@@ -103,7 +109,9 @@ def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFram
     for c in checks:
         c = c if "n" in c.columns else c.withColumn("n", F.lit(1))
         out = c if out is None else out.unionByName(c)
-    return out.groupBy("check_name").agg(F.sum("n").cast("long").alias("violations"))
+    found = out.groupBy("check_name").agg(F.sum("n").cast("long").alias("violations"))
+    names = spark.createDataFrame([(name,) for name in REFERENCE_CHECKS], "check_name STRING")
+    return names.join(found, "check_name", "left").select("check_name", F.coalesce("violations", F.lit(0)).alias("violations"))
 
 
 PROFILED_TABLES = ("patient_records", "visit_records", "lab_results", "icd_codes", "patient_amendments")

@@ -53,7 +53,7 @@ checks AS (
   UNION ALL SELECT 'lab_without_patient', count(*) FROM fact_lab WHERE patient_id_hash IS NULL
   UNION ALL SELECT 'icd_repeated_code', count(*) FROM dim_icd
             WHERE icd_code IN (SELECT icd_code FROM dim_icd WHERE icd_code IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
-SELECT check_name, violations FROM checks WHERE violations > 0"""
+SELECT check_name, violations FROM checks"""
 
 BILLING_OUTLIERS_SQL = _CHAIN + """,
 b AS (SELECT * FROM fact_visit WHERE icd_code IS NOT NULL AND billable_amount IS NOT NULL),

@@ -8,11 +8,14 @@ same table.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.session import path_exists, staging_dir
+
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """One row per non-null ``key``: the row greatest by ``order``.
@@ -46,42 +49,39 @@ class ResumableLoad:
         self.deltas_path = f"{self.root}/deltas"
 
     def committed(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.ledger_path)
-        except Exception:
-            return self.spark.createDataFrame([], "source_file STRING, seq INT")
+        schema = "source_file STRING, delta STRING"
+        if not path_exists(self.spark, self.ledger_path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.ledger_path)
 
     def load(self, rows: DataFrame, files: Sequence[str], stop_after: int | None = None) -> int:
         """Load ``files`` (values of ``rows.source_file``) in order, skipping
         committed ones; stop after ``stop_after`` new files.  Returns the
         number of files loaded by this call."""
         done = {r["source_file"] for r in self.committed().select("source_file").collect()}
-        if not set(files) - done:
+        new = [name for name in files if name not in done][:stop_after]
+        if not new:
             return 0
-        # Land the input once, partitioned by file, so each load below reads
+        # Land the new files once, partitioned by file, so each load below reads
         # only its own file's partition instead of rescanning everything.
-        landing = f"{self.root}/_landing"
-        rows.write.mode("overwrite").partitionBy("source_file").parquet(landing)
-        landed = self.spark.read.schema(rows.schema).parquet(landing).select(*rows.columns)
-        loaded = 0
-        for seq, name in enumerate(files):
-            if name in done:
-                continue
-            if stop_after is not None and loaded >= stop_after:
-                break
-            delta = landed.filter(F.col("source_file") == name)
-            delta.write.mode("overwrite").parquet(f"{self.deltas_path}/seq={seq}")
-            self.spark.createDataFrame([(name, seq)], "source_file STRING, seq INT").write.mode("append").parquet(self.ledger_path)
-            loaded += 1
-        return loaded
+        wanted = self.spark.createDataFrame([(name,) for name in new], "source_file STRING")
+        with staging_dir(self.spark, "landing") as landing:
+            rows.join(wanted, "source_file", "left_semi").write.partitionBy("source_file").parquet(landing)
+            landed = self.spark.read.schema(rows.schema).parquet(landing).select(*rows.columns)
+            for name in new:
+                # Named for the file alone, a delta never takes another file's place.
+                delta = "f" + hashlib.sha256(name.encode()).hexdigest()[:32]
+                landed.filter(F.col("source_file") == name).write.mode("overwrite").parquet(f"{self.deltas_path}/delta={delta}")
+                self.spark.createDataFrame([(name, delta)], "source_file STRING, delta STRING").write.mode("append").parquet(self.ledger_path)
+        return len(new)
 
     def table(self) -> DataFrame:
         """The merged table over all committed deltas."""
-        seqs = [r["seq"] for r in self.committed().select("seq").collect()]
-        if not seqs:
+        committed = self.committed().select("delta")
+        if committed.isEmpty():
             raise ValueError("nothing loaded yet")
-        paths = [f"{self.deltas_path}/seq={s}" for s in sorted(seqs)]
-        return self.merge(self.spark.read.parquet(*paths))
+        deltas = self.spark.read.parquet(self.deltas_path)
+        return self.merge(deltas.join(committed, "delta", "left_semi").drop("delta"))
 
     def compact(self) -> str:
         path = f"{self.root}/snapshot"

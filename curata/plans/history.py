@@ -81,7 +81,8 @@ def versions(kept_patients: DataFrame, amended: DataFrame) -> DataFrame:
     opens = (F.col("change_type") == "BASE") | (~is_delete & ~F.col("_state").eqNullSafe(F.col("prev__state")))
     marks = events.filter(opens | is_delete).select("patient_id", *order, "_state", is_delete.alias("_delete"))
     marks = with_neighbor(marks, PATIENT, order, ["_at"], bucket, prefix="next_", following=True)
-    opened = marks.filter(~F.col("_delete"))
+    # Of several changes at one instant only the last state ever held.
+    opened = marks.filter(~F.col("_delete") & (F.col("next__at").isNull() | (F.col("next__at") > F.col("_at"))))
     return opened.select(
         "patient_id",
         *[F.col(f"_state._s_{a}").alias(a) for a in ATTRS],

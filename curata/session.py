@@ -2,15 +2,17 @@
 
 Jobs that write (published tables, staged intermediate tables, stream
 checkpoints) place them under the shared folder the cluster names in
-``spark.checkpoint.dir``.  When a session has no such setting the SQL warehouse
-folder is used instead; both are meant to be storage every executor can
-reach, never a machine-local temporary folder.
+``spark.checkpoint.dir``.  A local session may leave that unset and then uses
+the SQL warehouse folder; on a cluster it is an error, since executors wouldn't
+see each other's files.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_curata")
     return root.rstrip("/")
@@ -29,6 +33,25 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/curata/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any storage Spark reads; errors of the
+    storage itself rise."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+@contextmanager
+def staging_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder under the work root, removed when the block ends."""
+    path = new_run_dir(spark, label)
+    try:
+        yield path
+    finally:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable, reusing the session's folder."""
     current = spark.sparkContext.getCheckpointDir()

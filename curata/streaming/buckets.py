@@ -23,6 +23,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from curata.session import path_exists
 
 BUCKET = "bucket"
 BATCH = "batch"
@@ -44,16 +47,17 @@ class BucketStore:
         tagged = rows.withColumn(BUCKET, bucket_of(*key, buckets=self.buckets))
         path = f"{self.root}/landed/{name}/{BATCH}={batch_id}"
         tagged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        landed = self.spark.read.parquet(path)
+        # A batch without rows leaves no files to infer a schema from.
+        landed = self.spark.read.schema(tagged.schema).parquet(path)
         return [r[BUCKET] for r in landed.select(BUCKET).distinct().collect()]
 
     def rows(self, name: str, schema_of: DataFrame, buckets: Sequence[int]) -> DataFrame:
         """Every landed row of ``name`` in ``buckets`` (with its bucket)."""
         path = f"{self.root}/landed/{name}"
-        try:
-            df = self.spark.read.parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema_of.schema).withColumn(BUCKET, F.lit(None).cast("int"))
+        schema = T.StructType([*schema_of.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(path)
         return df.filter(F.col(BUCKET).isin(list(buckets))).select(*schema_of.columns, BUCKET)
 
     def write_output(self, name: str, df: DataFrame, touched: Sequence[int]) -> None:
@@ -64,6 +68,8 @@ class BucketStore:
         of the write, so a bucket whose recomputed output is empty is emptied
         rather than left stale.
         """
+        if not touched:
+            return
         marks = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} INT")
         marks = marks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema if f.name != BUCKET], BUCKET)
         out = df.withColumn(MARKER, F.lit(False)).unionByName(marks.withColumn(MARKER, F.lit(True)))
@@ -75,11 +81,7 @@ class BucketStore:
         )
 
     def has_output(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.root}/output/{name}").schema
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, f"{self.root}/output/{name}")
 
     def output(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.root}/output/{name}")

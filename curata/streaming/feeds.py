@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from curata.functions.privacy import JSON_OPTIONS
 from curata.plans import history
 from curata.plans.curation import Curation
+from curata.session import path_exists
 from curata.sinks.audit import AuditTrail
 from curata.sources import feeds
 from curata.streaming.buckets import BUCKET, BucketStore, bucket_of
@@ -240,10 +241,9 @@ def workbook_ingest_stream(spark: SparkSession, cells_dir: str, root: str, files
     records = f"{root}/records"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        try:
-            seen = spark.read.parquet(ledger).filter(F.col("batch") != batch_id).select("workbook").distinct()
-        except Exception:
-            seen = spark.createDataFrame([], "workbook STRING")
+        seen = spark.createDataFrame([], "workbook STRING")
+        if path_exists(spark, ledger):
+            seen = spark.read.schema("workbook STRING, batch BIGINT").parquet(ledger).filter(F.col("batch") != batch_id).select("workbook").distinct()
         cells = batch.join(seen, "workbook", "left_anti")
         w = Workbooks(cells)
         w.check_headers()
@@ -268,10 +268,9 @@ def workbook_ingest_stream(spark: SparkSession, cells_dir: str, root: str, files
         .start()
     )
     _run(q)
-    try:
-        return spark.read.parquet(records).drop("batch")
-    except Exception:
+    if not path_exists(spark, records):
         return spark.createDataFrame([], wb_record_schema())
+    return spark.read.schema(wb_record_schema()).parquet(records).drop("batch")
 
 
 def wb_record_schema() -> T.StructType:
