@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curata.functions.dates import ltz_micros, ntz_micros
-from curata.functions.text import MISSING_TOKENS, has_edge_ws, normalize_code, null_tokens
-from curata.operators.rules import any_null
+from curata.functions.text import MISSING_TOKENS, has_edge_ws, normalize_code, normalize_test_name, null_tokens, parse_decimal
+from curata.operators.rules import RULE, any_null
 from curata.plans.curation import VISIT_REQUIRED, Curation
 from curata.sources import feeds
 
@@ -187,3 +187,55 @@ def provider_code_validity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("icd_valid_flag")).alias("invalid_code_visits"),
     )
     return agg.withColumn("invalid_share", F.col("invalid_code_visits") / F.col("visits"))
+
+
+def amendment_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of arrival: how late patient amendments come after the change
+    they carry, and how far back history has to be rebuilt for them."""
+    rows = feeds.read_raw(spark, data_dir, "patient_amendments").distinct().filter(F.col("received_at").isNotNull())
+    lag = F.floor((ltz_micros("received_at") - ltz_micros("changed_at")) / F.lit(DAY_MICROS)).cast("int")
+    rows = rows.withColumn("lag", lag).withColumn("month", F.trunc("received_at", "month"))
+    # The shuffle carries one count per lag and month, not the amendments.
+    at = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY lag)")
+    return rows.groupBy("month").agg(
+        F.count("*").alias("amendments"),
+        at(0.5).cast("int").alias("median_lag_days"),
+        at(0.95).cast("int").alias("p95_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+        F.min("changed_at").alias("earliest_change"),
+    )
+
+
+def lab_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test and month: the share of results that are not plain numbers, which
+    jumps when a lab changes its units or format."""
+    rows = lab_resend_dedup(spark, data_dir).filter(null_tokens("test_value").isNotNull())
+    rows = rows.select(
+        normalize_test_name(null_tokens("test_name")).alias("test_name"),
+        F.trunc("extracted_at", "month").alias("month"),
+        parse_decimal("test_value").isNull().alias("odd"),
+    )
+    found = rows.groupBy("test_name", "month").agg(F.count("*").alias("results"), F.count_if("odd").alias("non_numeric"))
+    return found.withColumn("non_numeric_share", F.col("non_numeric") / F.col("results"))
+
+
+def curated_run_diff(spark: SparkSession, data_dir: str, cut_off: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Visits whose curated row differs between a run over what had been extracted
+    before ``cut_off`` (UTC) and a run over everything."""
+    later = _run(spark, data_dir)
+    arrived = ltz_micros("extracted_at") < F.unix_micros(F.to_timestamp(F.lit(f"{cut_off}+00:00")))
+    earlier = Curation(later.raw_patients.filter(arrived), later.raw_visits.filter(arrived), later.raw_labs, later.raw_icd, later.options)
+    old, new = earlier.fact_visit(), later.fact_visit()
+    columns = [c for c in new.columns if c != "visit_id"]
+    pack = lambda df, name: df.select("visit_id", F.struct(*columns).alias(name))
+    both = pack(old, "old").join(pack(new, "new"), "visit_id", "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+    differing = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]), lambda c: c.isNotNull())
+    failed = later.tagged_visits.filter(~F.col("kept")).groupBy("visit_id").agg(F.min(RULE).alias("failed"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    both = both.select("visit_id", change.alias("change"), differing.alias("differing")).join(failed, "visit_id", "left")
+    return both.select(
+        "visit_id",
+        "change",
+        F.when(F.col("change") == "changed", F.col("differing")).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        F.when(F.col("change") == "removed", F.col("failed")).alias("rule"),
+    )
