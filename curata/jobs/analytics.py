@@ -72,9 +72,8 @@ def follow_up_kept(spark: SparkSession, data_dir: str, tolerance: int = 7) -> Da
     """Whether each requested follow-up was met by a visit within ``tolerance`` days.
 
     A range join made an equi-join: each follow-up is expanded to the
-    calendar days of its window and matched to visits on (patient, day), so
-    work grows with visits per patient-day rather than with all pairs of a
-    patient's visits.
+    calendar days of its window and matched to the first two visits of that
+    patient and day, so no follow-up meets more than two rows per day.
     """
     v = _patient_visits(spark, data_dir)
     asks = v.filter(F.col("follow_up_date").isNotNull()).select("visit_id", "patient_id_hash", "follow_up_date")
@@ -84,6 +83,9 @@ def follow_up_kept(spark: SparkSession, data_dir: str, tolerance: int = 7) -> Da
         F.col("visit_id").alias("_m_id"), F.col("patient_id_hash").alias("_m_p"), F.col("visit_date").alias("_m_date"),
         F.to_date("visit_date").alias("_m_day"),
     )
+    # The earliest two of a day suffice: one of them may be the asking visit itself.
+    of_day = Window.partitionBy("_m_p", "_m_day").orderBy("_m_date", "_m_id")
+    seen = seen.withColumn("_rn", F.row_number().over(of_day)).filter("_rn <= 2").drop("_rn")
     cond = (F.col("patient_id_hash") == F.col("_m_p")) & (F.col("_day") == F.col("_m_day")) & (F.col("visit_id") != F.col("_m_id"))
     matches = wanted.join(seen, cond, "inner").groupBy("visit_id").agg(
         F.min(F.struct("_m_date", "_m_id"))["_m_id"].alias("matched_visit_id")
