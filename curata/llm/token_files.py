@@ -38,7 +38,7 @@ from curata.session import new_run_dir
 
 #: Ids per block (a longer document is a block of its own) and words remembered.
 BLOCK_IDS = 1 << 18
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]*$"
 
@@ -142,7 +142,14 @@ def _gather(ids: np.ndarray, ends: np.ndarray, entries: np.ndarray, group: int)
     return out, np.concatenate([[0], stops[group - 1 :: group]])
 
 
-def _tokenizing(tokenizer_json: str, end_id: int):
+def _id_type(tokenizer_json: str, end_id: int) -> str:
+    """The smallest number type that holds every id."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) < 1 << 16 else "<u4"
+
+
+def _tokenizing(tokenizer_json: str, end_id: int, kind: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, place = shared_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -154,7 +161,7 @@ def _tokenizing(tokenizer_json: str, end_id: int):
                     before = int(ends[first - 1]) if first else 0
                     last = max(first + 1, int(np.searchsorted(ends, before + BLOCK_IDS, "right")))
                     own = ids[before : ends[last - 1]]
-                    row = [part, place, some.column("doc_id")[first:last].to_pylist(), sizes[first:last], own.astype("<u4").tobytes()]
+                    row = [part, place, some.column("doc_id")[first:last].to_pylist(), sizes[first:last], own.astype(kind).tobytes()]
                     yield pa.record_batch([pa.array([v], t) for v, t in zip(row, _types("binary"), strict=True)], ["part", "place", "doc_ids", "sizes", "ids"])
                     place, first = place + len(own), last
 
@@ -166,23 +173,26 @@ def _types(*more: str) -> list[pa.DataType]:
     return [pa.int32(), pa.int64(), longs, longs, *[pa.binary() if m == "binary" else longs for m in more]]
 
 
-def _histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for block in batch.column("ids"):
-            seen = np.bincount(np.frombuffer(block.as_buffer(), "<u4"))
-            if len(seen) > len(total):
-                seen, total = total, seen
-            total[: len(seen)] += seen
-    ids = np.flatnonzero(total)
-    yield pa.record_batch([pa.array(ids), pa.array(total[ids])], ["id", "n"])
+def _counting(kind: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for block in batch.column("ids"):
+                seen = np.bincount(np.frombuffer(block.as_buffer(), kind))
+                if len(seen) > len(total):
+                    seen, total = total, seen
+                total[: len(seen)] += seen
+        ids = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(ids), pa.array(total[ids])], ["id", "n"])
+
+    return count
 
 
-def _encoding(lengths: np.ndarray):
+def _encoding(lengths: np.ndarray, kind: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = huffman.canonical_codes(lengths)
         for batch in batches:
-            coded = [huffman.encode(np.frombuffer(b.as_buffer(), "<u4"), codes, lengths) for b in batch.column("ids")]
+            coded = [huffman.encode(np.frombuffer(b.as_buffer(), kind), codes, lengths) for b in batch.column("ids")]
             bits, checkpoints = pa.array([c[0] for c in coded], pa.binary()), pa.array([c[1] for c in coded], pa.list_(pa.int64()))
             kept = batch.select(["part", "place", "doc_ids", "sizes"])
             yield kept.append_column("bits", bits).append_column("checkpoints", checkpoints)
@@ -194,19 +204,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """Tokenizes ``docs`` (doc_id, text) and writes them to ``folder``."""
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
-        tokenize = _tokenizing(f.read(), end_id)
+        tokenizer_json = f.read()
+    kind = _id_type(tokenizer_json, end_id)
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     plain = f"{new_run_dir(spark, 'token-ids')}/plain"
-    ordered.mapInArrow(tokenize, _PLAIN).write.parquet(plain)
+    ordered.mapInArrow(_tokenizing(tokenizer_json, end_id, kind), _PLAIN).write.parquet(plain)
     blocks = spark.read.schema(_PLAIN).parquet(plain)
     # A vocabulary has a fixed number of ids, so their counts fit the driver.
-    counts = blocks.select("ids").mapInArrow(_histogram, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = blocks.select("ids").mapInArrow(_counting(kind), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     totals = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     totals[counts["id"]] = counts["n"]
     lengths = huffman.code_lengths(totals)
     used = np.flatnonzero(lengths)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id bigint, length int").coalesce(1).write.parquet(f"{folder}/code")
-    blocks.mapInArrow(_encoding(lengths), _CODED).write.parquet(f"{folder}/blocks")
+    blocks.mapInArrow(_encoding(lengths, kind), _CODED).write.parquet(f"{folder}/blocks")
     # One row per range of documents; ranges are as few as shuffle partitions.
     parts = blocks.groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
