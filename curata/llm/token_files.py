@@ -90,10 +90,11 @@ class WordEncoder:
             raise ValueError("the tokenizer doesn't mark the ends of words")
 
     def _places(self, words: pa.Array, joined: bool) -> np.ndarray:
-        words = words.to_pylist()
-        if new := list(dict.fromkeys(w for w in words if w not in self.place)):
+        coded = pc.dictionary_encode(words)
+        distinct = coded.dictionary.to_pylist()
+        if new := [w for w in distinct if w not in self.place]:
             self._learn(new, joined)
-        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words one after another, and where each word ends."""
