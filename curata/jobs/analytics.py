@@ -247,14 +247,13 @@ def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = _run(spark, data_dir).fact_visit().filter(F.col("patient_id_hash").isNotNull() & F.col("icd_valid_flag"))
     codes = visits.select("patient_id_hash", "icd_code").distinct()
     patients = codes.groupBy("icd_code").agg(F.count("*").alias("n"))
-    total = codes.agg(F.count_distinct("patient_id_hash").alias("total"))
+    total = codes.agg(F.count_distinct("patient_id_hash")).scalar()
     # A patient has few different codes, so the pairs within one stay few.
     own = codes.groupBy("patient_id_hash").agg(F.array_sort(F.collect_set("icd_code")).alias("own"))
     first = own.select("own", F.posexplode("own").alias("at", "code_a"))
     pairs = first.select("code_a", F.explode(F.slice("own", F.col("at") + 2, F.size("own"))).alias("code_b"))
     pairs = pairs.groupBy("code_a", "code_b").agg(F.count("*").alias("patients"))
     side = lambda s: patients.select(F.col("icd_code").alias(f"code_{s}"), F.col("n").alias(f"patients_{s}"))
-    # One row with the total; joined on a constant, it is broadcast.
-    out = pairs.join(side("a"), "code_a").join(side("b"), "code_b").withColumn("one", F.lit(1)).join(total.withColumn("one", F.lit(1)), "one")
-    lift = F.col("patients") * F.col("total") / (F.col("patients_a").cast("double") * F.col("patients_b"))
+    out = pairs.join(side("a"), "code_a").join(side("b"), "code_b")
+    lift = F.col("patients") * total / (F.col("patients_a").cast("double") * F.col("patients_b"))
     return out.select("code_a", "code_b", "patients", "patients_a", "patients_b", lift.alias("lift"))
