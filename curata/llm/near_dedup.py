@@ -15,8 +15,13 @@ least ``threshold``; groups are the connected components.
    values of both sketches together, then an exact comparison of full sets.
 4. Pairs are taken in three steps, so that a large group costs few of them:
    each node with the first node of its lists, then the first node of each list
-   with members outside its group, then every pair of a list that is still in
-   different groups.  The last step leaves no candidate pair unexamined.
+   with members outside its group, then the pairs of a list that are still in
+   different groups.
+5. In a family of texts that resemble each other too little for links, the last
+   step would compare all of them.  So the shingles of such texts are counted.
+   Two texts that share a rare one are compared.  Others have only common
+   shingles together, so texts with too few of those for any link leave the
+   lists, and the rest of each list is compared in pairs.  No link is lost.
 
 Defined cases: a text without words has an empty set and no links.  Fewer than
 five words are one shingle.  Rows that share an id share their links.  A row
@@ -45,6 +50,9 @@ RUN = 5
 SHORT_RUN, SMALL, SMALL_PARTNER = 3, 15, 18
 #: Five standard errors of an estimate from RETAINED values.
 MARGIN = 0.18
+#: A shingle is rare if at most so many texts of unsettled lists have it.  This
+#: decides how a pair is found, not whether.
+RARE = 16
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +69,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [(shingle_set(words) >> np.uint64(1)).astype(np.int64) for words in word_hashes(batch.column("text"))]
+        yield pa.record_batch([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+
+
 def _runs(length: int) -> Column:
     """Hashes of all runs of retained values; a shorter sketch is one run."""
     values = F.col("retained")
@@ -81,6 +95,28 @@ def _lists(nodes: DataFrame) -> DataFrame:
     return posted.join(shared.select("run", "first"), "run")
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of lists whose members are in several groups."""
+    split = members.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    return members.join(split.select("run"), "run")
+
+
+def _across_groups(members: DataFrame, key: str, percent: int) -> DataFrame:
+    """Pairs of ids that share a key but no group and may be linked.
+
+    ``common`` is the most shingles that a text can share with another of the key.
+    A link needs common * (100 + percent) >= percent * (sum of both sizes).  That is
+    settled for whole groups by size before their members meet.
+    """
+    side = lambda df, name: df.select(key, *[F.col(c).alias(f"{c}_{name}") for c in df.columns if c != key])
+    enough = F.least("common_a", "common_b") * (100 + percent) >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    cells = members.groupBy(key, "group", "n_shingles").agg(F.max("common").alias("common"))
+    facing = side(cells, "a").join(side(cells, "b"), key).filter((F.col("group_a") < F.col("group_b")) & enough).drop("common_a", "common_b")
+    for name in "ab":
+        facing = facing.join(side(members, name), [key, f"group_{name}", f"n_shingles_{name}"])
+    return facing.filter(enough).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
 def _resembling(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose sketches together suggest the threshold may be met."""
     side = lambda name: nodes.select(F.col("id").alias(name), F.col("retained").alias(f"of_{name}"), F.col("n_shingles").alias(f"n_{name}"))
@@ -152,13 +188,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     leaders = members.filter(F.col("id") == F.col("first")).select("run", F.col("group").alias("led"))
     roots = link(members.join(leaders, "run").filter("group != led").select(F.col("id").alias("a"), F.col("first").alias("b")), "leaders")
 
-    members = stored(grouped(roots).select("run", "id", "group"), "members")
-    split = members.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("run")
-    members = members.join(split, "run")
-    others = members.select("run", F.col("group").alias("other")).distinct()
-    facing = members.join(others, "run").filter("group < other").select("run", F.col("id").alias("a"), "other")
-    rest = members.select("run", F.col("id").alias("b"), F.col("group").alias("other"))
-    roots = link(facing.join(rest, ["run", "other"]).select("a", "b"), "rest")
+    members = stored(_unsettled(grouped(roots).select("run", "id", "group")), "members")
+    unsettled = members.select("id", "group").distinct()
+    sets = bodies.withColumnRenamed("doc_id", "id").join(unsettled.select("id"), "id", "left_semi").mapInArrow(_shingle_sets, "id bigint, shingles array<bigint>")
+    shingles = stored(sets.select("id", F.explode("shingles").alias("shingle")), "shingles")
+    rare = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).filter(F.col("texts") <= RARE)
+    rare = stored(shingles.join(rare, "shingle"), "rare")
+    sizes = nodes.join(unsettled, "id").select("id", "group", "n_shingles")
+    shared = rare.filter("texts > 1").join(sizes, "id").select("shingle", "id", "group", "n_shingles", F.col("n_shingles").alias("common"))
+
+    # Texts without a rare shingle in common share at most their common ones.
+    counts = sizes.join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left")
+    counts = counts.select("id", "n_shingles", (F.col("n_shingles") - F.coalesce("rare", F.lit(0))).alias("common"))
+    sized = members.join(counts, "id")
+    least = sized.groupBy("run").agg(F.min("n_shingles").alias("least"))
+    able = sized.join(least, "run").filter(F.col("common") * (100 + percent) >= percent * (F.col("n_shingles") + F.col("least"))).drop("least")
+    able = stored(_unsettled(able), "able")
+    roots = link(_across_groups(shared, "shingle", percent).union(_across_groups(able, "run", percent)), "rest")
 
     groups = first.join(roots, "id", "left").select("digest", F.coalesce("component", "id").alias("group"))
     rows = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")).join(groups, "digest", "left")

@@ -122,6 +122,27 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_in_a_loose_family(spark, monkeypatch):
+    """Made-up variants of one text, mostly too different for a link.  With a low
+    limit for rare shingles, links are found through rare and common ones."""
+    monkeypatch.setattr(near_dedup, "RARE", 2)
+    rng = np.random.default_rng(3)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for i in range(90):
+        own = list(base)
+        for at in rng.choice(15, i % 7, replace=False):
+            own[at * 10] = f"x{rng.integers(40)}"
+        rows.append((i, " ".join(own)))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(146)} for i, t in rows}
+    group = {i: i for i in sets}
+    for a, b in [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]:
+        old, new = max(group[a], group[b]), min(group[a], group[b])
+        group = {i: new if g == old else g for i, g in group.items()}
+    found = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    assert 10 < len(set(group.values())) < 80
+
+
 def test_token_counts(docs, nothing):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
