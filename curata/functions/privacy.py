@@ -11,7 +11,7 @@ key or a tampered ciphertext never decrypts to readable rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from curata.functions._col import as_col
@@ -39,11 +39,16 @@ JSON_OPTIONS = {
 }
 
 
-def encrypt_row(cols: list[str], key: bytes) -> Column:
+def secret(spark: SparkSession, key: bytes) -> Column:
+    """The key as a subquery, so that no query plan, and so no event log, spells it out."""
+    return spark.createDataFrame([(key,)], "key BINARY").scalar()
+
+
+def encrypt_row(cols: list[str], key: Column) -> Column:
     """AES-GCM ciphertext of the row's columns serialised as JSON."""
-    return F.aes_encrypt(F.to_json(F.struct(*cols), JSON_OPTIONS), F.lit(key), F.lit("GCM"))
+    return F.aes_encrypt(F.to_json(F.struct(*cols), JSON_OPTIONS), key, F.lit("GCM"))
 
 
-def decrypt_row(c: Column | str, key: bytes) -> Column:
+def decrypt_row(c: Column | str, key: Column) -> Column:
     """Plaintext JSON of :func:`encrypt_row`, null when the key is wrong."""
-    return F.try_aes_decrypt(as_col(c), F.lit(key), F.lit("GCM")).cast("string")
+    return F.try_aes_decrypt(as_col(c), key, F.lit("GCM")).cast("string")

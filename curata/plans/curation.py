@@ -286,6 +286,10 @@ class Curation:
             }
         )
 
+    def _keyed(self, df: DataFrame) -> DataFrame:
+        """Names the patient key for what it holds: a hash, or the id itself."""
+        return df if self.options.hash_ids else df.withColumnRenamed("patient_id_hash", "patient_id")
+
     def dim_patient(self) -> DataFrame:
         o = self.options
         name = mask_name if o.mask_names else (lambda c: F.col(c))
@@ -297,18 +301,18 @@ class Curation:
             F.to_date("date_of_birth").alias("date_of_birth"),
             F.col("gender"),
         )
-        return self.scd2_stamp(df)
+        return self.scd2_stamp(self._keyed(df))
 
     def dim_provider(self) -> DataFrame:
         return self.kept_visits.select("provider_id").distinct()
 
     def fact_visit(self) -> DataFrame:
         cols = [c for c in self.kept_visits.columns if c not in ("patient_id", "date_of_birth", "kept", RULE, SEVERITY, "icd_valid_flag", "patient_id_hash")]
-        return self.kept_visits.select(*cols, "icd_valid_flag", "patient_id_hash")
+        return self._keyed(self.kept_visits.select(*cols, "icd_valid_flag", "patient_id_hash"))
 
     def fact_lab(self) -> DataFrame:
         cols = [c for c in self.kept_labs.columns if c not in (RULE, SEVERITY, "patient_id_hash")]
-        return self.kept_labs.select(*cols, "patient_id_hash")
+        return self._keyed(self.kept_labs.select(*cols, "patient_id_hash"))
 
     def provider_metrics(self) -> DataFrame:
         return (

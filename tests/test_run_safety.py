@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from curata.functions.privacy import decrypt_row, encrypt_row, secret
 from curata.jobs import history, reports, workbooks
 from curata.operators.components import connected_components
 from curata.operators.upsert import ResumableLoad
@@ -114,6 +116,24 @@ def test_damaged_ciphertext_is_an_error(spark, scratch_dir):
         tables.read_encrypted(spark, path, key)
 
 
+def test_no_plan_spells_out_the_key(spark, scratch_dir):
+    key = os.urandom(32)
+    rows = spark.range(3).select(encrypt_row(["id"], secret(spark, key)).alias("payload"))
+    back = rows.select(decrypt_row("payload", secret(spark, key)).alias("json"))
+    assert sorted(r.json for r in back.collect()) == ['{"id":0}', '{"id":1}', '{"id":2}']
+    plans = back._jdf.queryExecution().toString()
+    assert "aes_encrypt" in plans.lower() or "AesEncrypt" in plans
+    assert key.hex() not in plans.lower()
+
+
+def test_unhashed_keys_are_named_for_what_they_hold(spark):
+    run = clean_run(spark)
+    run.options = replace(run.options, hash_ids=False)
+    for table in (run.dim_patient(), run.fact_visit(), run.fact_lab()):
+        assert "patient_id_hash" not in table.columns
+        assert [r.patient_id for r in table.collect()] == ["PATIENT-77"]
+
+
 def test_a_workbook_without_a_needed_column_is_refused(spark):
     sheets = {
         "Patient Data": ["first_name", "last_name", "date_of_birth"],
