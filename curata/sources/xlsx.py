@@ -20,6 +20,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -41,6 +42,9 @@ ROW_SCHEMA = "workbook STRING, sheet STRING, row_idx BIGINT, cells ARRAY<STRING>
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = frozenset(range(14, 23)) | frozenset(range(45, 48))
 
+#: Worksheet rows that a task hands over at once.
+FRAME_ROWS = 10_000
+
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
@@ -54,19 +58,28 @@ def column_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    # Concatenate every <t> below the element (plain and rich-text runs).
-    return "".join(t.text or "" for t in el.iter(f"{NS}t"))
+    # Plain text and rich-text runs, without phonetic hints (<rPh>).
+    return "".join(t.text or "" for path in (f"{NS}t", f"{NS}r/{NS}t") for t in el.findall(path))
+
+
+def _elements(stream, tag: str) -> Iterator[ET.Element]:
+    """Each element of a tag once it is complete.  Its parent then lets go of it,
+    so a long sheet takes no more memory than its longest row."""
+    parents = []
+    for event, el in ET.iterparse(stream, ("start", "end")):
+        if event == "start":
+            parents.append(el)
+            continue
+        parents.pop()
+        if el.tag == tag:
+            yield el
+            parents[-1].clear()
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    out = []
-    for _, el in ET.iterparse(z.open("xl/sharedStrings.xml")):
-        if el.tag == f"{NS}si":
-            out.append(_text(el))
-            el.clear()
-    return out
+    return [_text(el) for el in _elements(z.open("xl/sharedStrings.xml"), f"{NS}si")]
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -128,9 +141,7 @@ def parse_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int, l
     sheets, date1904 = _sheets(z)
     for sheet, path in sheets:
         next_row = 0
-        for _, el in ET.iterparse(z.open(path)):
-            if el.tag != f"{NS}row":
-                continue
+        for el in _elements(z.open(path), f"{NS}row"):
             idx = int(el.get("r")) - 1 if el.get("r") else next_row
             next_row = idx + 1
             cells: dict[int, str] = {}
@@ -155,7 +166,6 @@ def parse_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int, l
                     value = v.text
                 if value is not None:
                     cells[col] = value
-            el.clear()
             if cells:
                 width = max(cells) + 1
                 yield name, sheet, idx, [cells.get(i) for i in range(width)]
@@ -163,10 +173,9 @@ def parse_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int, l
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(parse_workbook(posixpath.basename(path), bytes(content)))
-        yield pd.DataFrame(rows, columns=["workbook", "sheet", "row_idx", "cells"])
+            for rows in batched(parse_workbook(posixpath.basename(path), bytes(content)), FRAME_ROWS):
+                yield pd.DataFrame(list(rows), columns=["workbook", "sheet", "row_idx", "cells"])
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,15 @@ def test_parse_workbook_cells():
     assert rows[1] == ("w.xlsx", " Patient Data ", 2, [None, "Ölaf", None, "2023-03-15", "1900-01-01", "TRUE", "12.5"])
 
 
+def test_phonetic_hints_are_no_cell_text():
+    body = (
+        '<row r="1"><c r="A1" t="inlineStr"><is><r><t>Ka</t></r><r><t>to</t></r><rPh sb="0" eb="1"><t>hint</t></rPh></is></c></row>'
+        '<row r="2"><c r="A2"><v>7</v></c></row>'
+    )
+    rows = list(parse_workbook("w.xlsx", _package([("S", body)], ["unused"], styles=STYLES)))
+    assert rows == [("w.xlsx", "S", 0, ["Kato"]), ("w.xlsx", "S", 1, ["7"])]
+
+
 def test_date_1904_system():
     body = '<row r="1"><c r="A1" s="1"><v>0</v></c></row>'
     rows = list(parse_workbook("w.xlsx", _package([("S", body)], ["a", "bc"], date1904=True, styles=STYLES)))
