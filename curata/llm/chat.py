@@ -40,7 +40,7 @@ def parse(rendered: str) -> list[tuple[str, str]]:
     turns, at = [], 0
     while at < len(rendered):
         found = _TURN.match(rendered, at)
-        if not found or START in found[2] or START in found[1] or END in found[1]:
+        if not found or any(marker in part for marker in (START, END) for part in found.groups()):
             raise ValueError(f"no turn at character {at}")
         role, text = (_ESCAPED.sub(r"<\1|", part) for part in found.groups())
         turns.append((role.replace("%0A", "\n").replace("%25", "%"), text))
