@@ -31,6 +31,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curata.llm.rows import keyed, without
 from curata.session import new_run_dir
 
 WINDOW = 13
@@ -93,6 +94,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, n_hit (words inside an occurring
     window), n_items, items_sha256 (of the sorted, comma-joined item ids) and
     contaminated (at least one word in twenty is hit)."""
+    return _verdicts(docs, benchmark).drop("text_key")
+
+
+def _verdicts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of :func:`contamination` with the text_key of each."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "winnow")
     benchmark.select("item_id", words(F.col("text")).alias("tokens")).write.parquet(f"{folder}/items")
@@ -103,8 +109,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     short = [n for n in lengths if n < WINDOW]
 
     # The key tells rows with the same id but other texts apart.
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    tokens = keyed.select("doc_id", "text_key", words(F.col("text")).alias("tokens"))
+    texts = keyed(docs)
+    tokens = texts.select("doc_id", "text_key", words(F.col("text")).alias("tokens"))
     marks = _bind(F.col("tokens"), lambda t: F.array_distinct(window_fingerprints(t)))
     if short:
         marks = F.concat(marks, F.transform(F.array_distinct("tokens"), lambda w: F.xxhash64(w)))
@@ -118,8 +124,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = marked.select("doc_id", "text_key", F.explode("marks").alias("mark")).join(wanted.distinct(), "mark")
     shared = shared.groupBy("doc_id", "text_key").agg(F.collect_set("mark").alias("hits"))
 
-    suspects = keyed.distinct().join(shared.withColumnRenamed("doc_id", "of"), (F.col("of").eqNullSafe(F.col("doc_id"))) & (keyed["text_key"] == shared["text_key"]))
-    suspects = suspects.select("doc_id", keyed["text_key"], words(F.col("text")).alias("tokens"), "hits")
+    suspects = texts.distinct().join(shared.withColumnRenamed("doc_id", "of"), (F.col("of").eqNullSafe(F.col("doc_id"))) & (texts["text_key"] == shared["text_key"]))
+    suspects = suspects.select("doc_id", texts["text_key"], words(F.col("text")).alias("tokens"), "hits")
     extended = [_extend(suspects, n) for n in lengths]
     if not extended:
         return _report(marked, None)
@@ -158,6 +164,7 @@ def _report(marked: DataFrame, stats: DataFrame | None) -> DataFrame:
     ids = F.array_sort(F.transform(F.coalesce("items", F.array()), lambda i: i.cast("string")))
     return rows.select(
         "doc_id",
+        "text_key",
         "n_words",
         hit.alias("n_hit"),
         F.size(ids).cast("bigint").alias("n_items"),
@@ -168,5 +175,4 @@ def _report(marked: DataFrame, stats: DataFrame | None) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns, that are not contaminated."""
-    verdicts = contamination(docs.select("doc_id", "text"), benchmark).filter("contaminated").select("doc_id").distinct()
-    return docs.join(verdicts, "doc_id", "left_anti")
+    return without(docs, _verdicts(docs, benchmark).filter("contaminated"))

@@ -29,6 +29,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curata.llm.rows import keyed, same_row
 from curata.session import new_run_dir
 
 MOST_REPEATS = 3
@@ -80,15 +81,17 @@ def mix(
     block_words: int = 128,
     shards: int = 16,
     seed: int = 0,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: doc_id, size (words), source_size, target, taken
     (words the mix takes, repeats counted) and pieces (shard and words of each
     part taken).  ``weight`` gives the weight of a source by its place in
-    alphabetical order."""
+    alphabetical order.  ``keys`` are further columns that tell rows apart; they
+    follow the others and spread rows without an id over the seeded order."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "mixing")
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    docs.select("doc_id", "source", size.alias("size")).write.parquet(f"{folder}/sizes")
+    docs.select("doc_id", *keys, "source", size.alias("size")).write.parquet(f"{folder}/sizes")
     sized = spark.read.parquet(f"{folder}/sizes")
 
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
@@ -104,14 +107,15 @@ def mix(
     sources = spark.createDataFrame(plan, "place int, name string, source_size bigint, target double, ends array<bigint>")
 
     bits = (sum(r["rows"] for r in totals) // RANGE_ROWS).bit_length()
-    key = F.xxhash64(F.lit(seed), "doc_id")
+    # Nulls don't change a hash, so keys only count where the id is null.
+    key = F.xxhash64(F.lit(seed), "doc_id", *[F.when(F.col("doc_id").isNull(), F.col(k)) for k in keys])
     placed = sized.join(sources.select("place", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
-        "place", "doc_id", "size", key.alias("key"), (F.shiftright(key, 64 - bits) if bits else F.lit(0)).alias("range")
+        "place", "doc_id", *keys, "size", key.alias("key"), (F.shiftright(key, 64 - bits) if bits else F.lit(0)).alias("range")
     )
     ranges = placed.groupBy("place", "range").agg(F.sum("size").alias("n"))
     earlier = Window.partitionBy("place").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("place", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("place", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("place", "range").orderBy("key", "doc_id", "size", *keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = placed.withColumn("begin", F.sum("size").over(within) - F.col("size"))
     rows = placed.join(ranges, ["place", "range"]).join(sources.drop("name"), "place").withColumn("begin", F.col("begin") + F.col("before"))
 
@@ -129,13 +133,15 @@ def mix(
     pieces = F.filter(F.concat(*map(of_turn, range(MOST_REPEATS))), lambda p: p["words"] > 0)
     rows = rows.withColumn("pieces", pieces)
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, p: n + p["words"])
-    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces")
+    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces", *keys)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, all columns, each as often as it is taken (the
     one document per source that is taken in part counts as whole from half)."""
-    plan = mix(docs, **options).filter("taken > 0")
-    times = plan.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("times"))
-    repeated = docs.join(times.filter("times > 0"), "doc_id")
+    plan = mix(keyed(docs, "source"), keys=["text_key"], **options).filter("taken > 0")
+    times = plan.groupBy(F.col("doc_id").alias("taken_id"), F.col("text_key").alias("taken_text")).agg(
+        F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("times")
+    )
+    repeated = docs.join(times.filter("times > 0"), same_row("taken_id", "taken_text"))
     return repeated.withColumn("repeat", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)

@@ -212,7 +212,24 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """own_id and row (all columns) of every document.  Only rows with the same id
+    and text share an own_id.  It is the id; without one, or if another text has the
+    id already, it is a number from 2**62 on, made of id and text."""
+    path = f"{new_run_dir(docs.sparkSession, 'near-dedup')}/shared-ids"
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
+    texts = rows.filter("id is not null").groupBy("id").agg(F.min("text_key").alias("owner"), F.max("text_key").alias("last"))
+    texts.filter("owner < last").select("id", "owner").write.parquet(path)
+    rows = rows.join(docs.sparkSession.read.parquet(path), "id", "left")
+    made = F.shiftrightunsigned(F.xxhash64("id", "text_key"), 2).bitwiseOR(F.lit(1 << 62))
+    owns = F.col("id").isNotNull() & F.coalesce(F.col("owner") == F.col("text_key"), F.lit(True))
+    return rows.select(F.when(owns, F.col("id")).otherwise(made).alias("own_id"), "row")
+
+
 def without_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The documents, all columns, that represent their group."""
-    dropped = near_duplicates(docs.select("doc_id", "text"), percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents, all columns, that represent their group.  Here those without
+    an id are compared like any other."""
+    rows = _with_own_ids(docs)
+    found = near_duplicates(rows.select(F.col("own_id").alias("doc_id"), "row.text"), percent)
+    dropped = found.filter("not kept").select(F.col("doc_id").alias("own_id")).distinct()
+    return rows.join(dropped, "own_id", "left_anti").select("row.*")

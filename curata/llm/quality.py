@@ -18,7 +18,7 @@ labels of one document each count.  Empty tables give an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curata.llm.rows import keyed, without
 from curata.llm.shingles import word_hashes
 from curata.session import new_run_dir
 
@@ -59,13 +60,16 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text")
         rows = [_statistics(t.as_buffer().to_pybytes() if t.is_valid else b"", w) for t, w in zip(texts, word_hashes(texts), strict=True)]
-        yield pa.record_batch([batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "stats"])
+        yield batch.drop_columns(["text"]).append_column("stats", pa.array(rows, pa.list_(pa.float64())))
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and stats of every document, stored in the shared folder."""
+def document_statistics(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """doc_id, ``keys`` (further whole numbers that tell rows apart) and stats of
+    every document, stored in the shared folder."""
     path = f"{new_run_dir(docs.sparkSession, 'quality')}/stats"
-    docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(_measure, "doc_id bigint, stats array<double>").write.parquet(path)
+    ids = [F.col(c).cast("bigint").alias(c) for c in ("doc_id", *keys)]
+    schema = ", ".join(f"{c} bigint" for c in ("doc_id", *keys))
+    docs.select(*ids, "text").mapInArrow(_measure, f"{schema}, stats array<double>").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -119,14 +123,15 @@ def fit(stats: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def score(stats: DataFrame, model: QualityModel) -> DataFrame:
-    """doc_id and score (0 to 1; higher: label 1 is likelier)."""
+    """The ids of ``stats`` and score (0 to 1; higher: label 1 is likelier)."""
+    ids = ", ".join(f"{c} bigint" for c in stats.columns if c != "stats")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.array(batch.column("stats").to_pylist(), float).reshape(len(batch), -1)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(model.score(x))], ["doc_id", "score"])
+            yield batch.drop_columns(["stats"]).append_column("score", pa.array(model.score(x)))
 
-    return stats.mapInArrow(run, "doc_id bigint, score double")
+    return stats.mapInArrow(run, f"{ids}, score double")
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
@@ -134,16 +139,16 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, keys: Sequence[str] = ()) -> DataFrame:
     """Scores all documents by a model of four fifths of the labelled ones:
-    doc_id, held_out (whether its label can't have trained), score, predicted."""
-    stats = document_statistics(docs)
+    doc_id, ``keys``, held_out (whether its label can't have trained), score,
+    predicted."""
+    stats = document_statistics(docs, keys)
     held_out = in_fold(F.col("doc_id"), 5, 0)
     model = fit(stats, labels.filter(~held_out).select("doc_id", F.col("quality").alias("label")))
-    return score(stats, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return score(stats, model).select("doc_id", *keys, held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def without_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents, all columns, that the classifier accepts."""
-    rejected = quality_scores(docs, labels, threshold).filter("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    return without(docs, quality_scores(keyed(docs), labels, threshold, ["text_key"]).filter("predicted = 0"))

@@ -251,6 +251,33 @@ def test_mixture(docs, nothing):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_stages_judge_rows_without_an_id(spark):
+    """Each stage gets a row to keep and one to reject, both without an id."""
+    rng = np.random.default_rng(11)
+    words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(300)]
+    good = lambda: " ".join(rng.choice(words, 80)) + "."
+    bad = lambda: " ".join(w.upper() + "!!" for w in rng.choice(words, 30))
+    table = lambda rows: spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    texts = lambda df: sorted(r.text for r in df.collect())
+    clean, other = good(), good()
+
+    labelled = [(i, (good if i % 3 else bad)()) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in labelled], "doc_id long, quality int")
+    kept = quality.without_low_quality(table([*labelled, (None, clean), (None, bad())]), labels)
+    assert texts(kept.filter("doc_id is null")) == [clean]
+
+    near = f"{other} more"
+    assert texts(near_dedup.without_near_copies(table([(1, other), (None, near), (None, clean)]))) == sorted([other, clean])
+    # An id that two texts share: the copy goes, the other text stays.
+    assert texts(near_dedup.without_near_copies(table([(1, other), (2, near), (2, clean)]))) == sorted([other, clean])
+
+    benchmark = spark.createDataFrame([(1, other)], "item_id long, text string")
+    assert texts(decontaminate.without_contaminated(table([(None, clean), (None, other)]), benchmark)) == [clean]
+
+    # Texts without words are never taken.
+    assert texts(mixing.mixed_documents(table([(None, clean), (None, " "), (1, other)]), block_words=1)) == sorted([clean, other])
+
+
 def test_archives_read_back(spark, scratch_dir):
     long, other = "é" * 500, "x" * 3000
     rows = [(1, "http://a.example/ b\r\n", long), (2, None, long), (3, "u", long[1:]), (4, "u", long[1:]), (5, "u", None), (5, "u", other), (6, "u", other), (None, "u", other)]
