@@ -228,8 +228,13 @@ def _with_own_ids(docs: DataFrame) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The documents, all columns, that represent their group.  Here those without
-    an id are compared like any other."""
+    an id are compared like any other, and of rows with the same id and text one stays."""
     rows = _with_own_ids(docs)
+    path = f"{new_run_dir(docs.sparkSession, 'near-dedup')}/exceptions"
     found = near_duplicates(rows.select(F.col("own_id").alias("doc_id"), "row.text"), percent)
-    dropped = found.filter("not kept").select(F.col("doc_id").alias("own_id")).distinct()
-    return rows.join(dropped, "own_id", "left_anti").select("row.*")
+    found = found.groupBy(F.col("doc_id").alias("own_id")).agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    found.filter("not kept or n > 1").select("own_id", "kept").write.parquet(path)
+    exceptions = docs.sparkSession.read.parquet(path)
+    # Only repeated rows are shuffled whole.
+    repeated = rows.join(exceptions.filter("kept"), "own_id", "left_semi").dropDuplicates(["own_id"])
+    return rows.join(exceptions, "own_id", "left_anti").union(repeated).select("row.*")

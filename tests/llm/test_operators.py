@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from curata.llm import chat, decontaminate, exact_dedup, huffman, language, mixing, near_dedup, quality, token_counts, token_files, warc
@@ -278,6 +279,13 @@ def test_stages_judge_rows_without_an_id(spark):
     assert texts(mixing.mixed_documents(table([(None, clean), (None, " "), (1, other)]), block_words=1)) == sorted([clean, other])
 
 
+def test_repeated_rows_stay_once(spark):
+    long, other = " ".join(f"w{i}" for i in range(90)), " ".join(f"x{i}" for i in range(90))
+    rows = [(1, long), (1, long), (2, f"{long} more"), (2, f"{long} more"), (3, other), (None, "no id"), (None, "no id"), (4, None), (4, None)]
+    kept = near_dedup.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, long), (3, other), (None, "no id"), (4, None)])
+
+
 def test_archives_read_back(spark, scratch_dir):
     long, other = "é" * 500, "x" * 3000
     rows = [(1, "http://a.example/ b\r\n", long), (2, None, long), (3, "u", long[1:]), (4, "u", long[1:]), (5, "u", None), (5, "u", other), (6, "u", other), (None, "u", other)]
