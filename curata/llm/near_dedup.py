@@ -144,11 +144,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id of the
     group) and kept (whether that is this document).
 
-    ``percent`` is the least similarity of a link; below 80 the inverted lists
-    would need shorter runs.
+    ``percent`` is the least similarity of a link; below 85 the inverted lists
+    would need shorter runs to find every pair.
     """
-    if percent < 80:
-        raise ValueError("inverted lists of runs find similarities from 80 percent on")
+    if percent < 85:
+        raise ValueError("inverted lists of runs find similarities from 85 percent on")
     spark, threshold = docs.sparkSession, percent / 100
     folder = new_run_dir(spark, "near-dedup")
 

@@ -279,6 +279,11 @@ def test_stages_judge_rows_without_an_id(spark):
     assert texts(mixing.mixed_documents(table([(None, clean), (None, " "), (1, other)]), block_words=1)) == sorted([clean, other])
 
 
+def test_similarities_that_runs_can_miss_are_refused(nothing):
+    with pytest.raises(ValueError, match="85 percent"):
+        near_dedup.near_duplicates(nothing, 84)
+
+
 def test_repeated_rows_stay_once(spark):
     long, other = " ".join(f"w{i}" for i in range(90)), " ".join(f"x{i}" for i in range(90))
     rows = [(1, long), (1, long), (2, f"{long} more"), (2, f"{long} more"), (3, other), (None, "no id"), (None, "no id"), (4, None), (4, None)]
