@@ -1,116 +1,53 @@
 """Token counts of byte-level BPE without producing token ids per document.
 
-The split rule of this tokenizer family always starts a new piece at a space
-that something other than white space follows.  Text is cut at those spaces, so
-that each cut-out pre-token is encoded alone to the same tokens as in its text.
+Text is cut into pre-tokens that a tokenizer of this family encodes
+independently (see ``units``).
 
-1. Each batch of documents lists its distinct pre-tokens with the documents
-   they occur in and how often.
-2. Those lists are dealt out by pre-token.  The task that owns a pre-token
-   encodes it once, keeps only the number of its tokens, and joins that to the
-   frequencies.  A pre-token that occurs everywhere is one row per batch.
-3. Frequencies times token counts are summed per document.
+1. Documents are stored in blocks: the distinct pre-tokens of a block, and how
+   often each document has which of them.
+2. Every distinct pre-token of the corpus is encoded once, and only the number of
+   its tokens is kept.
+3. Each block gets the numbers of its own pre-tokens back, and frequencies times
+   numbers are summed per document, where the frequencies lie.
 
 Defined cases: a null text counts as empty: no bytes, no tokens.  Repeated rows
 and null ids are counted row by row.  Special strings inside a text become the
 special tokens they name, as is the tokenizer's default.  An empty table gives
-an empty result.  ``docs`` must give the same rows in the same order when it is
-read again, as stored tables do.
+an empty result.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: All white space of Unicode, and control characters that some engines count.
-_WHITE = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PLAIN_CUT = f" [{_WHITE}]| $"
-_CUT = f" (?=[^{_WHITE}])"
+from curata.llm.blocks import cut_blocks, found_values, one_row, packed, unpacked, with_values
+from curata.llm.units import cut
+from curata.session import new_run_dir
 
-#: A document's number in its block and a frequency share 32 bits; a higher
-#: frequency is listed in several parts.
-_HALF = 16
-_MOST = (1 << _HALF) - 1
+#: Bytes of text in a block.
+BLOCK_BYTES = 8 << 20
 
-#: Frequencies are summed per document in groups of about this many.
-_GROUP = 1 << 21
-
-_LISTED = "unit string, block bigint, row int, doc_id bigint, n_bytes bigint, seen binary"
-_COUNTED = "block bigint, row int, doc_id bigint, n_bytes bigint, n_tokens bigint"
-
-
-def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts cut at spaces that start a piece: the pieces without that space, the
-    text each belongs to, and which pieces open a text (and so had no space)."""
-    parts = pc.split_pattern(texts, " ")
-    odd = np.flatnonzero(pc.match_substring_regex(texts, _PLAIN_CUT).to_numpy(zero_copy_only=False))
-    if len(odd):
-        cut, lists = re.compile(_CUT), parts.to_pylist()
-        for i in odd:
-            lists[i] = cut.split(texts[int(i)].as_py())
-        parts = pa.array(lists, pa.list_(pa.string()))
-    sizes = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
-    opens = np.zeros(int(sizes.sum()), bool)
-    opens[np.cumsum(sizes) - sizes] = True
-    return parts.flatten(), np.repeat(np.arange(len(texts)), sizes), opens
-
-
-def _binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Slices of an array of 32-bit numbers as binary values."""
-    offsets = (np.append(starts, len(values)) * 4).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values.astype(np.uint32))])
+_BLOCK = "block bigint, doc_id array<bigint>, n_bytes array<bigint>, units array<string>, n_units bigint, starts binary, places binary, times binary"
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part = TaskContext.get().partitionId()
-    names = ["unit", "block", "row", "doc_id", "n_bytes", "seen"]
-    small = (batch.slice(at, _MOST) for batch in batches for at in range(0, len(batch), _MOST))
-    for number, batch in enumerate(small):
-        block, n = part << 32 | number, len(batch)
+    for block, batch in cut_blocks(batches, BLOCK_BYTES):
         texts = pc.fill_null(batch.column("text"), "")
-        nothing = lambda kind, size: pa.nulls(size, kind)
-        yield pa.record_batch(
-            [nothing(pa.string(), n), pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), batch.column("doc_id"),
-             pc.cast(pc.binary_length(texts), pa.int64()), nothing(pa.binary(), n)], names)
-        pieces, rows, opens = _pieces(texts)
-        coded = pc.dictionary_encode(pieces)
-        known = len(coded.dictionary)
-        # A piece that opens its text is another unit than the same piece after a space.
-        codes = coded.indices.to_numpy().astype(np.int64) + known * opens
-        keys, times = np.unique(codes * n + rows, return_counts=True)
-        parts = (times - 1) // _MOST + 1
-        last = np.cumsum(parts) - 1
-        keys, listed = np.repeat(keys, parts), np.full(int(parts.sum()), _MOST)
-        listed[last] = times - (parts - 1) * _MOST
-        codes, rows = keys // max(n, 1), keys % max(n, 1)
-        starts = np.flatnonzero(np.diff(codes, prepend=-1))
-        units = codes[starts]
-        after = pc.binary_join_element_wise("", coded.dictionary, " ")
-        units = pc.take(pa.chunked_array([after, coded.dictionary]), pa.array(units)).combine_chunks()
-        size = len(starts)
-        yield pa.record_batch(
-            [units, pa.array(np.full(size, block)), nothing(pa.int32(), size), nothing(pa.int64(), size), nothing(pa.int64(), size),
-             _binary(rows | listed << _HALF, starts)], names)
-
-
-def _summed(blocks: np.ndarray, rows: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
-    known, place = np.unique(blocks, return_inverse=True)
-    keys, where = np.unique(place.astype(np.int64) << 32 | rows, return_inverse=True)
-    total = np.bincount(where, tokens, len(keys)).astype(np.int64)
-    none = pa.nulls(len(keys), pa.int64())
-    return pa.record_batch(
-        [pa.array(known[keys >> 32]), pa.array((keys & 0xFFFFFFFF).astype(np.int32)), none, none, pa.array(total)],
-        ["block", "row", "doc_id", "n_bytes", "n_tokens"],
-    )
+        units, place, owner = cut(texts)
+        width = max(len(units), 1)
+        pairs, times = np.unique(owner * width + place, return_counts=True)
+        starts = np.searchsorted(pairs, np.arange(len(batch) + 1) * width)
+        yield one_row(
+            block=block, doc_id=batch.column("doc_id"), n_bytes=pc.binary_length(texts).cast(pa.int64()),
+            units=units, n_units=len(units), starts=packed(starts), places=packed(pairs % width), times=packed(times),
+        )
 
 
 def _counter(tokenizer_json: str):
@@ -121,38 +58,32 @@ def _counter(tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for batch in batches:
-            listed = pc.is_valid(batch.column("unit"))
-            docs = batch.filter(pc.invert(listed)).select(["block", "row", "doc_id", "n_bytes"])
-            if len(docs):
-                yield docs.append_column("n_tokens", pa.array(np.zeros(len(docs), np.int64)))
-            batch = batch.filter(listed)
-            if not len(batch):
-                continue
-            coded = pc.dictionary_encode(batch.column("unit"))
-            sizes = np.array([len(e) for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)], np.int64)
-            each = pc.binary_length(batch.column("seen")).to_numpy() // 4
-            seen = np.frombuffer(b"".join(batch.column("seen").to_pylist()), np.uint32).astype(np.int64)
-            tokens = np.repeat(sizes[coded.indices.to_numpy()], each) * (seen >> _HALF)
-            waiting.append((np.repeat(batch.column("block").to_numpy(), each), seen & _MOST, tokens))
-            if sum(len(x[0]) for x in waiting) >= _GROUP:
-                yield _summed(*map(np.concatenate, zip(*waiting, strict=True)))
-                waiting = []
-        if waiting:
-            yield _summed(*map(np.concatenate, zip(*waiting, strict=True)))
+            coded = tokenizer.encode_batch_fast(batch.column("key").to_pylist(), add_special_tokens=False)
+            yield pa.record_batch([batch.column("key"), pa.array([len(c) for c in coded], pa.int64())], ["key", "value"])
 
     return count
 
 
+def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            cell = {name: batch.column(name)[row] for name in batch.schema.names}
+            tokens = found_values(cell["found"], cell["n_units"].as_py())
+            sums = np.concatenate([[0], np.cumsum(tokens[unpacked(cell["places"])] * unpacked(cell["times"]))])
+            totals = np.diff(sums[unpacked(cell["starts"])])
+            yield pa.record_batch([cell["doc_id"].values, cell["n_bytes"].values, pa.array(totals)], ["doc_id", "n_bytes", "n_tokens"])
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
     """One row per document: doc_id, n_bytes (UTF-8), n_tokens and over_limit
     (more than ``limit`` tokens).  ``tokenizer_file`` is a tokenizers file of a
     byte-level BPE that splits on spaces; it is read where this is called."""
+    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'token-counts')}/blocks"
     with open(tokenizer_file, encoding="utf-8") as f:
         counter = _counter(f.read())
-    listed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(_frequencies, _LISTED)
-    owner = F.coalesce("unit", F.concat_ws(":", "block", "row"))
-    counted = listed.repartition(owner).sortWithinPartitions("unit").mapInArrow(counter, _COUNTED)
-    totals = counted.groupBy("block", "row").agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+    docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(_frequencies, _BLOCK).write.parquet(path)
+    blocks = spark.read.parquet(path)
+    units = blocks.select(F.explode("units").alias("key")).distinct().mapInArrow(counter, "key string, value bigint")
+    totals = with_values(blocks, "units", units).mapInArrow(_sum_up, "doc_id bigint, n_bytes bigint, n_tokens bigint")
     return totals.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
