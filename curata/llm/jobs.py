@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import chat, decontaminate, exact_dedup, language, mixing, near_dedup, quality, token_counts, token_files, warc
+from curata.llm import alignment, chat, common_lines, decontaminate, exact_dedup, language, mixing, near_dedup, quality, token_counts, token_files, warc, whitening
 from curata.session import new_run_dir
 
 
@@ -78,3 +78,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    documents, _ = alignment.align(_table(spark, data_dir, "documents"), *[_tokenizer(n, tokenizer_dir) for n in names])
+    return documents
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings projected on their main components, with variance 1 each."""
+    rows = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return rows.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures and verdict of every document by its words and its common lines."""
+    return common_lines.CommonLines(_table(spark, data_dir, "documents")).verdicts().drop("text_key")
