@@ -6,8 +6,8 @@ automaton knows.  The fewer phrases a language needs, the closer it is: phrases
 times log2 of the size of its text, divided by the document's length, estimates
 bits per character, and the least wins.
 
-The automata are trained on a bounded sample: at most ``SAMPLE`` characters per
-language, from at most ``SAMPLE_ROWS`` rows drawn by a hash of the id.  Whole
+The automata are trained on a bounded sample, see :func:`train`: an excerpt from
+anywhere in each of some documents, drawn by a hash of the id.  Whole
 documents are parsed, many stretches of ``STRETCH`` characters in step; a phrase
 ends where its stretch ends, for every language alike.
 
@@ -27,7 +27,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE, SAMPLE_ROWS, PER_ROW = 40_000, 200, 2_000
 STRETCH = 4_096
 
 
@@ -140,16 +139,20 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
-def train(labelled: DataFrame) -> CrossParser:
-    """``labelled`` has doc_id, text and lang."""
+def train(labelled: DataFrame, characters: int = 40_000, documents: int = 200, excerpt: int = 2_000) -> CrossParser:
+    """``labelled`` has doc_id, text and lang.  Per language, at most ``characters``
+    are learned, from at most ``documents`` documents and ``excerpt`` characters of
+    each.  An excerpt starts anywhere in its text, so that openings which many
+    documents share aren't all that is learned."""
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "head")
+    begin = 1 + F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.length("text") - excerpt + 1, F.lit(1))).cast("int")
+    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "part")
     # Spark keeps only the first rows of a window with such a limit before it shuffles.
-    rows = usable.select("lang", "doc_id", F.substring("text", 1, PER_ROW).alias("head")).withColumn("n", F.row_number().over(drawn))
+    rows = usable.select("lang", "doc_id", F.substring("text", begin, F.lit(excerpt)).alias("part")).withColumn("n", F.row_number().over(drawn))
     samples: dict[str, str] = {}
-    for row in sorted(rows.filter(F.col("n") <= SAMPLE_ROWS).collect(), key=lambda r: (r["lang"], r["n"])):
+    for row in sorted(rows.filter(F.col("n") <= documents).collect(), key=lambda r: (r["lang"], r["n"])):
         own = samples.get(row["lang"], "")
-        samples[row["lang"]] = f"{own} {_only_letters(row['head'])}"[:SAMPLE]
+        samples[row["lang"]] = f"{own} {_only_letters(row['part'])}"[:characters]
     return CrossParser({k: v for k, v in samples.items() if v.strip()})
 
 

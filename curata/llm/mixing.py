@@ -34,7 +34,7 @@ from curata.session import new_run_dir
 
 MOST_REPEATS = 3
 #: Documents in a range of the seeded order.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 4_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -140,8 +140,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, all columns, each as often as it is taken (the
     one document per source that is taken in part counts as whole from half)."""
     plan = mix(keyed(docs, "source"), keys=["text_key"], **options).filter("taken > 0")
-    times = plan.groupBy(F.col("doc_id").alias("taken_id"), F.col("text_key").alias("taken_text")).agg(
-        F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("times")
-    )
-    repeated = docs.join(times.filter("times > 0"), same_row("taken_id", "taken_text"))
-    return repeated.withColumn("repeat", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    times = F.max(F.round(F.col("taken") / F.col("size")).cast("int"))
+    plan = plan.groupBy(F.col("doc_id").alias("taken_id"), F.col("text_key").alias("taken_text")).agg(F.array_repeat(F.lit(0), times).alias("taken_times"))
+    # Columns of documents keep their names and values, whatever they are called.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text").join(plan, same_row("taken_id", "taken_text"))
+    return rows.select("row", F.explode("taken_times")).select("row.*")

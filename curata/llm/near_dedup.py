@@ -24,9 +24,8 @@ least ``threshold``; groups are the connected components.
    lists, and the rest of each list is compared in pairs.  No link is lost.
 
 Defined cases: a text without words has an empty set and no links.  Fewer than
-five words are one shingle.  Rows that share an id share their links.  A row
-without an id belongs to the group of documents with an identical set; if there
-is none, its group is null.  An empty table gives an empty result.
+five words are one shingle.  Texts that share an id, or have none, are compared like
+any other; a group without any id is null.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -140,13 +139,8 @@ def _confirmer(percent: int):
     return confirm
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id (smallest id of the
-    group) and kept (whether that is this document).
-
-    ``percent`` is the least similarity of a link; below 85 the inverted lists
-    would need shorter runs to find every pair.
-    """
+def _groups(docs: DataFrame, percent: int) -> DataFrame:
+    """As :func:`near_duplicates`, for rows in which an id stands for one text."""
     if percent < 85:
         raise ValueError("inverted lists of runs find similarities from 85 percent on")
     spark, threshold = docs.sparkSession, percent / 100
@@ -212,6 +206,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+#: From here on, ids are made for rows that have none of their own.
+MADE = 1 << 62
+
+
 def _with_own_ids(docs: DataFrame) -> DataFrame:
     """own_id and row (all columns) of every document.  Only rows with the same id
     and text share an own_id.  It is the id; without one, or if another text has the
@@ -221,17 +219,39 @@ def _with_own_ids(docs: DataFrame) -> DataFrame:
     texts = rows.filter("id is not null").groupBy("id").agg(F.min("text_key").alias("owner"), F.max("text_key").alias("last"))
     texts.filter("owner < last").select("id", "owner").write.parquet(path)
     rows = rows.join(docs.sparkSession.read.parquet(path), "id", "left")
-    made = F.shiftrightunsigned(F.xxhash64("id", "text_key"), 2).bitwiseOR(F.lit(1 << 62))
+    made = F.shiftrightunsigned(F.xxhash64("id", "text_key"), 2).bitwiseOR(F.lit(MADE))
     owns = F.col("id").isNotNull() & F.coalesce(F.col("owner") == F.col("text_key"), F.lit(True))
     return rows.select(F.when(owns, F.col("id")).otherwise(made).alias("own_id"), "row")
 
 
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id (smallest id of the
+    group) and kept (whether that is this document).
+
+    ``percent`` is the least similarity of a link; below 85 the inverted lists
+    would need shorter runs to find every pair.
+    """
+    rows = _with_own_ids(docs.select("doc_id", "text"))
+    path = f"{new_run_dir(docs.sparkSession, 'near-dedup')}/made-ids"
+    made = rows.filter(F.col("own_id") >= MADE).select("own_id", F.col("row.doc_id").cast("bigint").alias("real_id")).distinct()
+    made.write.parquet(path)
+    made = docs.sparkSession.read.parquet(path)
+    found = _groups(rows.select(F.col("own_id").alias("doc_id"), "row.text"), percent)
+    # A made id names a group only if all its ids are made.
+    unnamed = found.filter(F.col("component_id") >= MADE).join(made, F.col("doc_id") == F.col("own_id"))
+    unnamed = unnamed.groupBy(F.col("component_id").alias("unnamed")).agg(F.min("real_id").alias("least_id"))
+    found = found.join(made, F.col("doc_id") == F.col("own_id"), "left").join(unnamed, F.col("component_id") == F.col("unnamed"), "left")
+    real = lambda known, real_id, own: F.when(F.col(known).isNull(), F.col(own)).otherwise(F.col(real_id))
+    found = found.select(real("own_id", "real_id", "doc_id").alias("doc_id"), "n_shingles", real("unnamed", "least_id", "component_id").alias("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def without_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The documents, all columns, that represent their group.  Here those without
     an id are compared like any other, and of rows with the same id and text one stays."""
     rows = _with_own_ids(docs)
     path = f"{new_run_dir(docs.sparkSession, 'near-dedup')}/exceptions"
-    found = near_duplicates(rows.select(F.col("own_id").alias("doc_id"), "row.text"), percent)
+    found = _groups(rows.select(F.col("own_id").alias("doc_id"), "row.text"), percent)
     found = found.groupBy(F.col("doc_id").alias("own_id")).agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
     found.filter("not kept or n > 1").select("own_id", "kept").write.parquet(path)
     exceptions = docs.sparkSession.read.parquet(path)

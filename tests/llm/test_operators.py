@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import Row
 from tokenizers import Tokenizer
 
-from curata.llm import chat, decontaminate, exact_dedup, huffman, language, mixing, near_dedup, quality, token_counts, token_files, warc
+from curata.llm import alignment, chat, common_lines, decontaminate, exact_dedup, huffman, language, mixing, near_dedup, quality, token_counts, token_files, warc, whitening
 
 SCHEMA = "doc_id long, text string, lang string, source string, hash string, n int"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -216,6 +216,15 @@ def test_languages(spark, nothing):
     assert {v[0] for v in by_id(language.identify(test, language.train(nothing))).values()} == {"und"}
 
 
+def test_languages_are_learned_from_any_part_of_a_text(spark):
+    """Made-up documents that all open with the same long notice."""
+    rng, notice = np.random.default_rng(6), "all rights reserved " * 150
+    text = lambda parts: " ".join("".join(rng.choice(parts, 3)) for _ in range(900))
+    rows = [(i, notice + text(["ba", "do", "ki"] if i % 2 else ["ul", "en", "az"]), "xx" if i % 2 else "yy") for i in range(60)]
+    parser = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), excerpt=500)
+    assert parser.predict([text(["ba", "do", "ki"]), text(["ul", "en", "az"])])[0] == ["xx", "yy"]
+
+
 def test_phrases_are_the_longest_known():
     sample, text = "abcabdabce", "abcexabdabcab"
     parser = language.CrossParser({"xx": sample})
@@ -252,6 +261,15 @@ def test_mixture(docs, nothing):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_a_mix_keeps_columns_of_any_name(spark):
+    names = ["repeat", "times", "taken_id", "row", "size"]
+    rows = [(i, f"some words of {i}", "a", *range(i, i + 5)) for i in range(40)]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, source string, {', '.join(f'{n} int' for n in names)}")
+    mixed = mixing.mixed_documents(table, block_words=4)
+    assert mixed.columns == table.columns
+    assert {tuple(r) for r in mixed.collect()} == set(rows)
+
+
 def test_stages_judge_rows_without_an_id(spark):
     """Each stage gets a row to keep and one to reject, both without an id."""
     rng = np.random.default_rng(11)
@@ -291,6 +309,14 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, long), (3, other), (None, "no id"), (4, None)])
 
 
+def test_texts_that_share_an_id_are_compared_apart(spark):
+    one, other = " ".join(f"w{i}" for i in range(90)), " ".join(f"x{i}" for i in range(90))
+    rows = [(1, one), (1, other), (2, f"{other} more"), (3, None), (None, f"{one} more"), (None, "no id")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = [("1", 86, "1"), ("1", 86, "1"), ("2", 87, "1"), ("3", 0, "3"), ("None", 1, "None"), ("None", 87, "1")]
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == groups
+
+
 def test_archives_read_back(spark, scratch_dir):
     long, other = "é" * 500, "x" * 3000
     rows = [(1, "http://a.example/ b\r\n", long), (2, None, long), (3, "u", long[1:]), (4, "u", long[1:]), (5, "u", None), (5, "u", other), (6, "u", other), (None, "u", other)]
@@ -345,3 +371,113 @@ def test_conversations_read_back(spark):
         assert (r.n_turns, r.loss_chars) == (10, len(learned))
         assert (r.turns_sha256, r.loss_sha256) == tuple(hashlib.sha256(x.encode()).hexdigest() for x in (turns, learned))
     assert chat.read_back(chat.format_turns(table.limit(0))).count() == 0
+
+
+def test_line_quality(spark, docs, nothing):
+    """Figures against a plain count; then lines that most documents of a host share."""
+    expected = []
+    for i, text in made_up_texts():
+        own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        phrases = list(zip(own, own[1:], own[2:], strict=False))
+        repeated = {at + k for at, p in enumerate(phrases) if phrases.count(p) > 1 for k in range(3)} if len(own) < 4000 else None
+        lines = [line for line in (text or "").split("\n") if line.strip(" \t\v\f\r")]
+        symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+        expected.append((str(i), len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), repeated and len(repeated)))
+    rows = common_lines.CommonLines(docs).verdicts().collect()
+    found = [(str(r.doc_id), r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words if r.n_words < 4000 else None) for r in rows]
+    assert sorted(map(str, found)) == sorted(str((*e[:5], e[5] or (0 if e[1] < 4000 else None))) for e in expected)
+    assert all(r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words) for r in rows)
+    assert common_lines.CommonLines(nothing).verdicts().count() == 0
+
+
+def test_common_lines_are_removed_and_depleted_documents_rejected(spark):
+    body = lambda i: " ".join(f"{chr(97 + i)}x{k}" for k in range(60))
+    menu = " ".join(f"menu{k}" for k in range(40))
+    rows = [(i, f"{menu.upper()}\n{body(i)}\n  Page {i % 9} of 9 ", "a", 7) for i in range(20)]
+    short = lambda i: body(i)[:100]
+    rows += [(20, f"{menu}\n{short(20)}", "a", 7), (21, f"{menu}\n{short(21)}", "b", 7), (None, f"{menu}\n{body(22)}", None, 7)]
+    found = common_lines.CommonLines(spark.createDataFrame(rows, "doc_id long, text string, source string, gone int"))
+    verdicts = {r.doc_id: r for r in found.verdicts().collect()}
+    assert {i for i, r in verdicts.items() if not r.kept} == {20}
+    assert (verdicts[3].n_common_words, verdicts[20].n_common_words, verdicts[21].n_common_words) == (44, 40, 0)
+    texts = {r.doc_id: r.text for r in found.cleaned().collect()}
+    assert texts == {i: body(i) for i in range(20)} | {21: rows[21][1], None: rows[22][1]}
+
+
+def test_whitened_vectors(spark):
+    rng = np.random.default_rng(9)
+    data = rng.normal(0, [3, 1, 0.5, 0.2], (900, 4)) @ rng.normal(size=(4, 4))
+    data[:, 3] = data[:, 0]
+    odd = [(1, None), (2, []), (3, [1.0, None, 0.0, 0.0]), (4, [float("nan"), 0.0, 0.0, 0.0]), (5, [float("inf"), 0.0, 0.0, 0.0]), (6, [1.0, 2.0])]
+    table = spark.createDataFrame([*[(i + 10, v.tolist()) for i, v in enumerate(data)], *odd], "vec_id long, embedding array<double>").repartition(3)
+    rows = whitening.whiten(table, components=2).toPandas().sort_values(["component", "id"])
+    x = np.floor(64 * data).astype(int) + 1_000_000
+    values, axes = np.linalg.eigh(np.cov(x.T, bias=True))
+    for k in (1, 2):
+        own = rows[rows.component == k]
+        expected = (x - x.mean(axis=0)) @ axes[:, -k] / values[-k] ** 0.5
+        assert np.allclose(own.whitened * np.sign(own.whitened @ expected), expected, atol=1e-8)
+        assert np.allclose(own.explained, values[-k] / values.sum())
+        assert [int(d) for d in own.deviation] == np.square(900 * x - x.sum(axis=0)).sum(axis=1).tolist()
+    assert len(rows) == 1800 and (rows.n == 900).all() and (rows.identity_error < 1e-9).all()
+    # A dimension that repeats another adds no component, nor do equal vectors.
+    assert whitening.whiten(table).select("component").distinct().count() == 3
+    assert whitening.whiten(table.filter("vec_id = 10")).count() == whitening.whiten(table.limit(0)).count() == 0
+
+
+def test_bit_planes_give_exact_products():
+    numbers = np.random.default_rng(1).integers(-(2**39), 2**39, (130, 3))
+    scatter = whitening.Scatter(3)
+    scatter.add(numbers)
+    assert scatter.total() == (numbers.astype(object).T @ numbers.astype(object)).tolist()
+
+
+def _spelled_tokens(text: str, library: Tokenizer, model) -> list[tuple[list[int], list[bytes]]]:
+    """Ids of both tokenizers with the bytes that each stands for."""
+    a = library.encode(f" {text}", add_special_tokens=False).ids
+    table = alignment._byte_level()
+    b = model.encode(text)
+    piece = lambda p: bytes([int(p[3:5], 16)]) if re.fullmatch("<0x..>", p) else p.replace("\u2581", " ").encode()
+    return [(a, [bytes(table[c] for c in library.id_to_token(i)) for i in a]), (b, [piece(model.id_to_piece(i)) for i in b])]
+
+
+def test_token_alignment(docs, nothing):
+    from sentencepiece import SentencePieceProcessor
+
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    library, model = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    library.encode_special_tokens = True
+    found, held = [], defaultdict(int)
+    for i, text in [*made_up_texts()]:
+        (a, a_bytes), (b, b_bytes) = _spelled_tokens(text, library, model) if text else [([], [])] * 2
+        if b"".join(a_bytes) != f" {text}".encode() or b"".join(b_bytes) != f" {text}".encode():
+            a, b, a_bytes, b_bytes = [], [], [], []
+        spans = [np.cumsum([0, *map(len, x)]) for x in (a_bytes, b_bytes)]
+        owner = [np.repeat(np.arange(len(s) - 1), np.diff(s)) for s in spans]
+        links = [(a[x], b[y]) for x, y in sorted(set(zip(*map(np.ndarray.tolist, owner), strict=True)))]
+        cuts = sorted(set(spans[0].tolist()) & set(spans[1].tolist()))
+        groups = []
+        for begin, end in zip(cuts, cuts[1:], strict=False):
+            own = [[str(t) for t, s in zip(ids, span, strict=False) if begin <= s < end] for ids, span in ((a, spans[0]), (b, spans[1]))]
+            groups.append("|".join(map(",".join, own)))
+        for pair in set(links):
+            held[pair] += 1
+        found.append((i, len(a), len(b), groups, links))
+    most = defaultdict(int)
+    for (a, _), n in held.items():
+        most[a] = max(most[a], n)
+    digest = lambda groups: hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
+    expected = [(i, a, b, len(g), len(k), digest(g), sum(held[p] == most[p[0]] for p in k), sum(held[p] for p in k)) for i, a, b, g, k in found]
+    rows, pairs = alignment.align(docs, *files)
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
+    assert sorted(str(tuple(r)) for r in rows.select(columns).collect()) == sorted(map(str, expected))
+    assert {(r.a_id, r.b_id): r.docs for r in pairs.collect()} == held
+    assert alignment.align(nothing, *files)[0].count() == 0
+
+
+def test_products_of_sparse_rows():
+    rng = np.random.default_rng(2)
+    left, right = rng.random((30, 20)) < 0.2, rng.random((20, 25)) < 0.2
+    rows = lambda m: alignment.Rows(np.concatenate([[0], np.cumsum(m.sum(axis=1))]), np.nonzero(m)[1])
+    expected = np.nonzero(left.astype(int) @ right)
+    assert all((x == y).all() for x, y in zip(alignment.product(rows(left), rows(right)), expected, strict=True))
