@@ -186,9 +186,9 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def dob_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed visit with its kept patient's birth date (left lookup)."""
     run = _run(spark, data_dir)
-    lookup = run.patient_lookup.select("_p_id", "_p_dob")
+    lookup = run.patient_lookup.select("_p_key", "_p_dob")
     typed = run.typed_visits
-    joined = typed.join(lookup, typed["patient_id"] == F.col("_p_id"), "left")
+    joined = typed.join(lookup, typed["patient_id"] == F.col("_p_key"), "left")
     return joined.select("visit_id", "patient_id", "visit_date", F.col("_p_dob").alias("date_of_birth"))
 
 

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from curata.operators.rules import RULE, SEVERITY
 from curata.plans.curation import Curation, CurationOptions
+from curata.plans.erasure import Erasure, deletion_requests
+from curata.plans.reprocessing import reprocess
 from curata.plans.runner import CURATED, QUARANTINE, counts_frame, curate, stage
 from curata.session import new_run_dir, staging_dir
 from curata.sinks import tables
 from curata.sinks.audit import AuditTrail
+from curata.sources import feeds
 
 
 def emr_curation_from_extracts(
@@ -91,3 +94,21 @@ def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     result = curate(spark, run, output_dir, os.urandom(32))
     audit = AuditTrail(spark, result.audit_path, run_id=result.run_id)
     return audit.events()
+
+
+def patient_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None, key: bytes | None = None) -> DataFrame:
+    """Publish a run, then erase every patient with a deletion request from it; rows
+    per table before and after."""
+    output_dir, key = output_dir or new_run_dir(spark, "patient_erasure"), key or os.urandom(32)
+    run = Curation.from_feeds(spark, data_dir)
+    curate(spark, run, output_dir, key)
+    requests = deletion_requests(feeds.read_raw(spark, data_dir, "patient_amendments"))
+    done = Erasure(spark, output_dir, requests, run.raw_patients, run.raw_visits, key).run()
+    return spark.createDataFrame(done, "table_name STRING, rows_before BIGINT, rows_after BIGINT")
+
+
+def quarantine_reprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None, key: bytes | None = None) -> DataFrame:
+    """Repair resent rows and known date formats, check everything again and publish
+    what passes now; distinct rows per entity, rule before and rule after."""
+    raw = [feeds.read_raw(spark, data_dir, n) for n in ("patient_records", "visit_records", "lab_results", "icd_codes")]
+    return reprocess(spark, raw, output_dir or new_run_dir(spark, "quarantine_reprocess"), key or os.urandom(32))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curata.functions.dates import ltz_micros, ntz_micros
 from curata.functions.text import MISSING_TOKENS, has_edge_ws, normalize_code, normalize_test_name, null_tokens, parse_decimal
-from curata.operators.rules import RULE, any_null
+from curata.operators.rules import NULL_VIOLATION, RULE, any_null
 from curata.plans.curation import VISIT_REQUIRED, Curation
 from curata.sources import feeds
 
@@ -51,12 +51,12 @@ def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     # Typing nulls tokens in every text column, the copied date text included.
     typed = feeds.type_visits(raw.withColumn("_date_text", F.col("visit_date")))
     df = typed.withColumn("_code", normalize_code("icd_code"))
-    df = df.join(run.reference_codes, F.col("_code") == F.col("_ref_code"), "left")
+    df = df.join(run.reference_codes, F.col("_code") == F.col("_ref_key"), "left")
     per_file = df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(any_null(df, VISIT_REQUIRED)).alias("null_required"),
         F.count_if(F.col("_date_text").isNotNull() & F.col("visit_date").isNull()).alias("bad_dates"),
-        F.count_if(F.col("_code").isNotNull() & F.col("_ref_code").isNull()).alias("unknown_codes"),
+        F.count_if(F.col("_code").isNotNull() & F.col("_ref_key").isNull()).alias("unknown_codes"),
         F.count_if(F.col("icd_code").isNull()).alias("null_codes"),
     )
     ids = typed.filter(F.col("visit_id").isNotNull()).groupBy("source_file", "visit_id").agg(F.count(F.lit(1)).alias("n"))
@@ -189,12 +189,17 @@ def provider_code_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("invalid_share", F.col("invalid_code_visits") / F.col("visits"))
 
 
+def utc_month(moment: str) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session's zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(ltz_micros(moment) / F.lit(DAY_MICROS)).cast("int")), "month")
+
+
 def amendment_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of arrival: how late patient amendments come after the change
     they carry, and how far back history has to be rebuilt for them."""
     rows = feeds.read_raw(spark, data_dir, "patient_amendments").distinct().filter(F.col("received_at").isNotNull())
     lag = F.floor((ltz_micros("received_at") - ltz_micros("changed_at")) / F.lit(DAY_MICROS)).cast("int")
-    rows = rows.withColumn("lag", lag).withColumn("month", F.trunc("received_at", "month"))
+    rows = rows.withColumn("lag", lag).withColumn("month", utc_month("received_at"))
     # The shuffle carries one count per lag and month, not the amendments.
     at = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY lag)")
     return rows.groupBy("month").agg(
@@ -212,7 +217,7 @@ def lab_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = lab_resend_dedup(spark, data_dir).filter(null_tokens("test_value").isNotNull())
     rows = rows.select(
         normalize_test_name(null_tokens("test_name")).alias("test_name"),
-        F.trunc("extracted_at", "month").alias("month"),
+        utc_month("extracted_at").alias("month"),
         parse_decimal("test_value").isNull().alias("odd"),
     )
     found = rows.groupBy("test_name", "month").agg(F.count("*").alias("results"), F.count_if("odd").alias("non_numeric"))
@@ -230,7 +235,8 @@ def curated_run_diff(spark: SparkSession, data_dir: str, cut_off: str = "2025-01
     pack = lambda df, name: df.select("visit_id", F.struct(*columns).alias(name))
     both = pack(old, "old").join(pack(new, "new"), "visit_id", "full").filter(~F.col("old").eqNullSafe(F.col("new")))
     differing = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]), lambda c: c.isNotNull())
-    failed = later.tagged_visits.filter(~F.col("kept")).groupBy("visit_id").agg(F.min(RULE).alias("failed"))
+    # The earlier row had its required values, so a copy that lacks some isn't the one that was removed.
+    failed = later.tagged_visits.filter(~F.col("kept") & (F.col(RULE) != NULL_VIOLATION)).groupBy("visit_id").agg(F.min(RULE).alias("failed"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     both = both.select("visit_id", change.alias("change"), differing.alias("differing")).join(failed, "visit_id", "left")
     return both.select(

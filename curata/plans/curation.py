@@ -32,10 +32,11 @@ null pseudonym.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.functions.dates import FEED_DATE_FORMATS
@@ -110,15 +111,39 @@ class CurationOptions:
     date_formats: tuple[str, ...] = field(default=FEED_DATE_FORMATS)
 
 
+def visits_per_provider(fact_visit: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return fact_visit.groupBy(*per, "provider_id").agg(F.count("visit_id").alias("total_visits")).orderBy(*per, "provider_id")
+
+
+def visits_per_code(fact_visit: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    counted = fact_visit.groupBy(*per, "icd_code").agg(F.count(F.lit(1)).alias("diagnosis_count"))
+    return counted.orderBy(*per, F.col("icd_code").asc_nulls_first())
+
+
 class Curation:
     """Lazily built outputs of one curation run over four raw entity frames.
 
     ``patients``, ``visits`` and ``labs`` hold raw text as delivered (extra
     columns allowed); ``icd`` has columns ``diagnosis_code`` and optionally
     ``description``.
+
+    ``per`` names columns of all four frames that keep separate deliveries apart:
+    keys, parents and codes only count within rows that agree in them, so one plan
+    curates thousands of deliveries.  ``aside`` names extra columns that pass through
+    the checks but aren't published.
     """
 
-    def __init__(self, patients: DataFrame, visits: DataFrame, labs: DataFrame, icd: DataFrame, options: CurationOptions | None = None):
+    def __init__(
+        self,
+        patients: DataFrame,
+        visits: DataFrame,
+        labs: DataFrame,
+        icd: DataFrame,
+        options: CurationOptions | None = None,
+        per: Sequence[str] = (),
+        aside: Sequence[str] = (),
+    ):
+        self.per, self.aside = tuple(per), tuple(aside)
         self.options = options or CurationOptions()
         self.raw_patients = patients
         self.raw_visits = visits
@@ -132,6 +157,17 @@ class Curation:
 
         return cls(read("patient_records"), read("visit_records"), read("lab_results"), read("icd_codes"), options)
 
+    def _side(self, df: DataFrame, key: str, name: str, *columns: Column) -> DataFrame:
+        """The right side of a lookup by ``key`` within a delivery."""
+        return df.select(*[F.col(c).alias(f"{name}_{c}") for c in self.per], F.col(key).alias(f"{name}_key"), *columns)
+
+    def _look_up(self, df: DataFrame, side: DataFrame, key: str, name: str) -> DataFrame:
+        """Left join to what :meth:`_side` gave; ``<name>_key`` is null where nothing was found."""
+        same = df[key] == F.col(f"{name}_key")
+        for c in self.per:
+            same &= df[c] == F.col(f"{name}_{c}")
+        return df.join(side, same, "left").drop(*[f"{name}_{c}" for c in self.per])
+
     # ------------------------------------------------------------------ typing
     @cached_property
     def typed_patients(self) -> DataFrame:
@@ -161,7 +197,7 @@ class Curation:
     def dim_icd(self) -> DataFrame:
         """Reference rows with codes normalised; repeats kept."""
         df = feeds.null_all_tokens(self.raw_icd)
-        cols = [normalize_code("diagnosis_code").alias("icd_code")]
+        cols = [normalize_code("diagnosis_code", self.options.null_as_text).alias("icd_code")]
         if "description" in df.columns:
             cols.append(F.col("description").alias("icd_description"))
         else:
@@ -173,7 +209,7 @@ class Curation:
     def reference_codes(self) -> DataFrame:
         """Distinct non-null normalised codes, one row each, so a lookup join
         never multiplies visits."""
-        return self.dim_icd.select(F.col("icd_code").alias("_ref_code")).filter(F.col("_ref_code").isNotNull()).distinct()
+        return self._side(self.dim_icd.filter(F.col("icd_code").isNotNull()), "icd_code", "_ref").distinct()
 
     # --------------------------------------------------------------- checks
     @cached_property
@@ -181,7 +217,7 @@ class Curation:
         """Every patient row with its first failing rule (null when kept)."""
         df = untagged(self.clean_patients)
         df = tag_not_null(df, PATIENT_REQUIRED)
-        df = tag_duplicates(df, ["patient_id"])
+        df = tag_duplicates(df, [*self.per, "patient_id"])
         as_of = F.lit(self.options.as_of).cast("timestamp_ntz")
         return tag_when(df, F.col("date_of_birth") > as_of, DOB_IN_FUTURE)
 
@@ -193,11 +229,7 @@ class Curation:
     def patient_lookup(self) -> DataFrame:
         """Kept patients' id, birth date and pseudonym; ids are unique."""
         hashed = hash_id("patient_id") if self.options.hash_ids else F.col("patient_id")
-        return self.kept_patients.select(
-            F.col("patient_id").alias("_p_id"),
-            F.col("date_of_birth").alias("_p_dob"),
-            hashed.alias("_p_hash"),
-        )
+        return self._side(self.kept_patients, "patient_id", "_p", F.col("date_of_birth").alias("_p_dob"), hashed.alias("_p_hash"))
 
     @cached_property
     def tagged_visits(self) -> DataFrame:
@@ -206,15 +238,15 @@ class Curation:
         o = self.options
         df = untagged(self.typed_visits)
         df = tag_not_null(df, VISIT_REQUIRED)
-        df = tag_duplicates(df, ["visit_id"])
+        df = tag_duplicates(df, [*self.per, "visit_id"])
         # One left lookup brings birth date and pseudonym; kept patient ids are
         # unique, so no visit fans out.
-        df = df.join(self.patient_lookup, df["patient_id"] == F.col("_p_id"), "left").drop("_p_id")
+        df = self._look_up(df, self.patient_lookup, "patient_id", "_p").drop("_p_key")
         df = tag_when(df, F.col("visit_date") < F.col("_p_dob"), VISIT_BEFORE_DOB)
         kept = alive()
         df = df.withColumn("_code", normalize_code("icd_code", o.null_as_text))
-        df = df.join(self.reference_codes, F.col("_code") == F.col("_ref_code"), "left")
-        valid = F.col("_ref_code").isNotNull()
+        df = self._look_up(df, self.reference_codes, "_code", "_ref")
+        valid = F.col("_ref_key").isNotNull()
         inputs = [
             F.when(kept, F.col("_code")).otherwise(F.col("icd_code")).alias("icd_code") if c == "icd_code" else F.col(c)
             for c in self.typed_visits.columns
@@ -239,11 +271,11 @@ class Curation:
         of its kept visit (checks 7-9; check 9 and the pseudonym share one join)."""
         df = untagged(self.clean_labs)
         df = tag_not_null(df, LAB_REQUIRED)
-        df = tag_duplicates(df, ["visit_id", "test_name"])
-        visits = self.kept_visits.select(F.col("visit_id").alias("_v_id"), F.col("patient_id_hash").alias("_v_hash"))
-        df = df.join(visits, df["visit_id"] == F.col("_v_id"), "left")
-        df = tag_when(df, F.col("_v_id").isNull(), ORPHAN_VISIT_ID)
-        return df.withColumn("patient_id_hash", F.when(alive(), F.col("_v_hash"))).drop("_v_id", "_v_hash")
+        df = tag_duplicates(df, [*self.per, "visit_id", "test_name"])
+        visits = self._side(self.kept_visits, "visit_id", "_v", F.col("patient_id_hash").alias("_v_hash"))
+        df = self._look_up(df, visits, "visit_id", "_v")
+        df = tag_when(df, F.col("_v_key").isNull(), ORPHAN_VISIT_ID)
+        return df.withColumn("patient_id_hash", F.when(alive(), F.col("_v_hash"))).drop("_v_key", "_v_hash")
 
     @cached_property
     def kept_labs(self) -> DataFrame:
@@ -251,22 +283,22 @@ class Curation:
 
     # ---------------------------------------------------------- quarantines
     def validated_patients(self) -> DataFrame:
-        return self.tagged_patients.select(*PATIENT_COLUMNS, RULE, SEVERITY)
+        return self.tagged_patients.select(*self.per, *PATIENT_COLUMNS, RULE, SEVERITY)
 
     def validated_visits(self) -> DataFrame:
-        return self.tagged_visits.select(*VISIT_COLUMNS, "date_of_birth", "kept", RULE, SEVERITY)
+        return self.tagged_visits.select(*self.per, *VISIT_COLUMNS, "date_of_birth", "kept", RULE, SEVERITY)
 
     def validated_labs(self) -> DataFrame:
-        return self.tagged_labs.select(*LAB_COLUMNS, RULE, SEVERITY)
+        return self.tagged_labs.select(*self.per, *LAB_COLUMNS, RULE, SEVERITY)
 
     def patients_quarantine(self) -> DataFrame:
-        return self.tagged_patients.filter(F.col(RULE).isNotNull()).select(*PATIENT_COLUMNS, RULE, SEVERITY)
+        return self.tagged_patients.filter(F.col(RULE).isNotNull()).select(*self.per, *PATIENT_COLUMNS, RULE, SEVERITY)
 
     def visits_quarantine(self) -> DataFrame:
-        return self.tagged_visits.filter(F.col(RULE).isNotNull()).select(*VISIT_COLUMNS, "date_of_birth", RULE, SEVERITY)
+        return self.tagged_visits.filter(F.col(RULE).isNotNull()).select(*self.per, *VISIT_COLUMNS, "date_of_birth", RULE, SEVERITY)
 
     def labs_quarantine(self) -> DataFrame:
-        return self.tagged_labs.filter(F.col(RULE).isNotNull()).select(*LAB_COLUMNS, RULE, SEVERITY)
+        return self.tagged_labs.filter(F.col(RULE).isNotNull()).select(*self.per, *LAB_COLUMNS, RULE, SEVERITY)
 
     def quarantines(self) -> dict[str, DataFrame]:
         return {
@@ -295,6 +327,7 @@ class Curation:
         name = mask_name if o.mask_names else (lambda c: F.col(c))
         key = hash_id("patient_id") if o.hash_ids else F.col("patient_id")
         df = self.kept_patients.select(
+            *self.per,
             key.alias("patient_id_hash"),
             name("first_name").alias("first_name"),
             name("last_name").alias("last_name"),
@@ -304,31 +337,21 @@ class Curation:
         return self.scd2_stamp(self._keyed(df))
 
     def dim_provider(self) -> DataFrame:
-        return self.kept_visits.select("provider_id").distinct()
+        return self.kept_visits.select(*self.per, "provider_id").distinct()
 
     def fact_visit(self) -> DataFrame:
-        cols = [c for c in self.kept_visits.columns if c not in ("patient_id", "date_of_birth", "kept", RULE, SEVERITY, "icd_valid_flag", "patient_id_hash")]
+        cols = [c for c in self.kept_visits.columns if c not in ("patient_id", "date_of_birth", "kept", RULE, SEVERITY, "icd_valid_flag", "patient_id_hash", *self.aside)]
         return self._keyed(self.kept_visits.select(*cols, "icd_valid_flag", "patient_id_hash"))
 
     def fact_lab(self) -> DataFrame:
-        cols = [c for c in self.kept_labs.columns if c not in (RULE, SEVERITY, "patient_id_hash")]
+        cols = [c for c in self.kept_labs.columns if c not in (RULE, SEVERITY, "patient_id_hash", *self.aside)]
         return self._keyed(self.kept_labs.select(*cols, "patient_id_hash"))
 
     def provider_metrics(self) -> DataFrame:
-        return (
-            self.fact_visit()
-            .groupBy("provider_id")
-            .agg(F.count("visit_id").alias("total_visits"))
-            .orderBy("provider_id")
-        )
+        return visits_per_provider(self.fact_visit(), self.per)
 
     def diagnosis_metrics(self) -> DataFrame:
-        return (
-            self.fact_visit()
-            .groupBy("icd_code")
-            .agg(F.count(F.lit(1)).alias("diagnosis_count"))
-            .orderBy(F.col("icd_code").asc_nulls_first())
-        )
+        return visits_per_code(self.fact_visit(), self.per)
 
     def curated(self) -> dict[str, DataFrame]:
         return {

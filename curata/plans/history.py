@@ -68,22 +68,23 @@ def versions(kept_patients: DataFrame, amended: DataFrame) -> DataFrame:
     bucket = F.floor(F.unix_micros("_at") / F.lit(30 * DAY_MICROS))
     is_delete = F.col("change_type") == "DELETE"
     events = events.withColumn("_del", is_delete.cast("int"))
-    events = with_running_many(events, PATIENT, order, [("_del", "_dels", "sum")], bucket)
-    # Nothing after a DELETE applies: the patient's history has ended.
-    events = events.filter((F.col("_dels") - F.col("_del")) == 0)
     # Attribute state after each event: the last non-null value so far (a
     # DELETE carries no values, so it leaves the state as it was).
     for a in ATTRS:
         events = events.withColumn(f"_v_{a}", F.when(~is_delete, F.col(a)))
-    events = with_running_many(events, PATIENT, order, [(f"_v_{a}", f"_s_{a}", "last") for a in ATTRS], bucket)
+    running = [("_del", "_dels", "sum"), *[(f"_v_{a}", f"_s_{a}", "last") for a in ATTRS]]
+    events = with_running_many(events, PATIENT, order, running, bucket)
+    # Nothing after a DELETE applies: the patient's history has ended.
+    events = events.filter((F.col("_dels") - F.col("_del")) == 0)
     events = events.withColumn("_state", F.struct(*[F.col(f"_s_{a}") for a in ATTRS]))
+    # Of several changes at one instant only the last state ever held.
+    events = with_neighbor(events, PATIENT, order, ["_at"], bucket, prefix="then_", following=True)
+    events = events.filter(F.col("then__at").isNull() | (F.col("then__at") > F.col("_at")))
     events = with_neighbor(events, PATIENT, order, ["_state"], bucket)
     opens = (F.col("change_type") == "BASE") | (~is_delete & ~F.col("_state").eqNullSafe(F.col("prev__state")))
     marks = events.filter(opens | is_delete).select("patient_id", *order, "_state", is_delete.alias("_delete"))
     marks = with_neighbor(marks, PATIENT, order, ["_at"], bucket, prefix="next_", following=True)
-    # Of several changes at one instant only the last state ever held.
-    opened = marks.filter(~F.col("_delete") & (F.col("next__at").isNull() | (F.col("next__at") > F.col("_at"))))
-    return opened.select(
+    return marks.filter(~F.col("_delete")).select(
         "patient_id",
         *[F.col(f"_state._s_{a}").alias(a) for a in ATTRS],
         F.col("_at").alias("effective_from"),
