@@ -59,9 +59,12 @@ def one_row(**cells: int | bytes | pa.Array) -> pa.RecordBatch:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers below 2^32 as bytes, for a binary column."""
-    return numbers.astype(np.uint32).tobytes()
+    """Whole numbers below 2^32 as compressed bytes, for a binary column."""
+    planes = numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def unpacked(value: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), np.uint32).astype(np.int64)
+def unpacked(value: bytes) -> np.ndarray:
+    size = int.from_bytes(value[:8], "little")
+    planes = np.frombuffer(pa.decompress(value[8:], 4 * size, "zstd"), np.uint8)
+    return planes.reshape(4, size).T.copy().view(np.uint32).ravel().astype(np.int64)

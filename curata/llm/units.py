@@ -8,7 +8,9 @@ encoded once.
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 #: All white space of Unicode, and control characters that some engines count.
 _WHITE = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PLAIN_CUT = f" [{_WHITE}]| $"
-_CUT = f" (?=[^{_WHITE}])"
+_CUT = re.compile(f" (?=[^{_WHITE}])")
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -32,9 +34,9 @@ def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     parts = pc.split_pattern(texts, " ")
     odd = np.flatnonzero(pc.match_substring_regex(texts, _PLAIN_CUT).to_numpy(zero_copy_only=False))
     if len(odd):
-        cut_, lists = re.compile(_CUT), parts.to_pylist()
+        lists = parts.to_pylist()
         for i in odd:
-            lists[i] = cut_.split(texts[int(i)].as_py())
+            lists[i] = _CUT.split(texts[int(i)].as_py())
         parts = pa.array(lists, pa.list_(pa.string()))
     sizes = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = pc.dictionary_encode(parts.flatten())
@@ -50,11 +52,10 @@ def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return units, place[codes], np.repeat(np.arange(len(texts)), sizes)
 
 
-def encode(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode(encode_units: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and how many each text has."""
     units, place, owner = cut(texts)
-    coded = [e.ids for e in tokenizer.encode_batch_fast(units.to_pylist(), add_special_tokens=False)]
+    coded = encode_units(units.to_pylist())
     sizes = np.array([len(c) for c in coded], np.int64)
-    flat = np.fromiter((i for c in coded for i in c), np.int64, int(sizes.sum()))
-    ids = flat[ranges((np.cumsum(sizes) - sizes)[place], sizes[place])]
-    return ids, np.bincount(owner, sizes[place], len(texts)).astype(np.int64)
+    flat = np.fromiter(itertools.chain.from_iterable(coded), np.int32, int(sizes.sum()))
+    return flat[ranges((np.cumsum(sizes) - sizes)[place], sizes[place])], np.bincount(owner, sizes[place], len(texts)).astype(np.int64)
