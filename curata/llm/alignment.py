@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-import os
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,8 +39,8 @@ from curata.llm.blocks import cut_blocks, found_values, one_row, packed, unpacke
 from curata.llm.units import encode, ranges
 from curata.session import new_run_dir
 
-#: Bytes of text in a block.
-BLOCK_BYTES = 2 << 20
+#: Bytes of text in a block, and in a part of it that is aligned at once.
+BLOCK_BYTES, PART_BYTES = 8 << 20, 1 << 17
 
 #: An id pair as one number: the A id times this, plus the B id.
 PAIR = 1 << 31
@@ -52,6 +52,10 @@ _BLOCK = (
 )
 
 
+#: How byte-level BPE splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @dataclass
 class Rows:
     """A sparse 0/1 matrix: row ``i`` has ones in ``columns[starts[i]:starts[i + 1]]``."""
@@ -102,18 +106,21 @@ class Aligner:
     """Both tokenizers with the bytes of their ids."""
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(byte_level_json)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
+        model, table = json.loads(byte_level_json)["model"], _byte_level()
+        names, merges = model["vocab"], [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        merged = [names[a + b] for a, b in merges]
+        if merged != sorted(merged):
+            raise ValueError("ids of merged tokens must follow the order of the merges")
+        known = set(merged)
+        ranks = {bytes(map(table.__getitem__, name)): i for name, i in names.items() if len(name) == 1 or i in known}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        table, names = _byte_level(), self.a.get_vocab(with_added_tokens=True)
         a_bytes = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            a_bytes[i] = bytes(map(table.__getitem__, name)) if set(name) <= table.keys() else name.encode()
+        for name, i in ranks.items():
+            a_bytes[i] = name
         pieces = [(i, self.b.id_to_piece(i)) for i in range(len(self.b))]
         b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
         self.vocabulary = [pa.array(a_bytes, pa.binary()), pa.array(b_bytes, pa.binary())]
@@ -126,7 +133,7 @@ class Aligner:
         spaced = pc.binary_join_element_wise(" ", texts, "")
         of_b = self.b.encode(texts.to_pylist(), num_threads=1)
         sizes = np.array([len(i) for i in of_b], np.int64)
-        return [encode(self.a, spaced), (np.fromiter(itertools.chain.from_iterable(of_b), np.int64, int(sizes.sum())), sizes)]
+        return [encode(lambda units: list(map(self.a.encode_ordinary, units)), spaced), (np.fromiter(itertools.chain.from_iterable(of_b), np.int32, int(sizes.sum())), sizes)]
 
     def spelled(self, side: int, ids: np.ndarray, sizes: np.ndarray, texts: pa.Array) -> np.ndarray:
         """Which texts the tokens spell, with a space before."""
@@ -150,10 +157,9 @@ def _joined(values: pa.Array) -> np.ndarray:
     return np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
-def _align(aligner: Aligner, texts: pa.Array) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray]:
+def _align(aligner: Aligner, texts: pa.Array, tokens: list[tuple[np.ndarray, np.ndarray]]) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray]:
     """Figures and digest per text, then the text and id pair of every link."""
     n = len(texts)
-    tokens = aligner.tokens(texts)
     good = np.logical_and.reduce([aligner.spelled(side, *t, texts) for side, t in enumerate(tokens)])
     good &= pc.binary_length(texts).to_numpy() > 0
     ids = [i[np.repeat(good, sizes)] for i, sizes in tokens]
@@ -171,7 +177,7 @@ def _align(aligner: Aligner, texts: pa.Array) -> tuple[dict[str, np.ndarray], li
     group_owner = owner[0][until[0] - 1]
     count = lambda of, weight=None: np.bincount(of, weight, n).astype(np.int64)
     figures = dict(zip(_FIGURES, (*sizes, count(group_owner), count(owner[0][row]), count(owner[0], group_links)), strict=True))
-    return figures, _digests(aligner, ids, until, group_owner, n), owner[0][row], ids[0][row] * PAIR + ids[1][column]
+    return figures, _digests(aligner, ids, until, group_owner, n), owner[0][row], ids[0][row].astype(np.int64) * PAIR + ids[1][column]
 
 
 def _digests(aligner: Aligner, ids: list[np.ndarray], until: list[np.ndarray], group_owner: np.ndarray, n: int) -> list[str]:
@@ -200,19 +206,36 @@ def _digests(aligner: Aligner, ids: list[np.ndarray], until: list[np.ndarray], g
     return out
 
 
+def _align_parts(aligner: Aligner, texts: pa.Array) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Figures and digest per text, then text, id pair and number of its links, by
+    text.  Small parts at a time keep the matrices in the processor's cache."""
+    tokens = aligner.tokens(texts)
+    ends = [np.concatenate([[0], np.cumsum(sizes)]) for _, sizes in tokens]
+    until = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(until // PART_BYTES, prepend=0))
+    figures, digests, links = [], [], []
+    for at, stop in itertools.pairwise(np.unique([0, *cuts, len(texts)]).tolist()):
+        own = [(ids[e[at] : e[stop]], sizes[at:stop]) for (ids, sizes), e in zip(tokens, ends, strict=True)]
+        part, digest, owner, pair = _align(aligner, texts.slice(at, stop - at), own)
+        order = np.lexsort((pair, owner))
+        owner, pair = owner[order] + at, pair[order]
+        new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(pair, prepend=-1) != 0))
+        links.append((owner[new], pair[new], np.diff(new, append=len(pair))))
+        figures.append(part)
+        digests += digest
+    return {f: np.concatenate([p[f] for p in figures]) for f in _FIGURES}, digests, *map(np.concatenate, zip(*links, strict=True))
+
+
 def _blocks(byte_level_json: str, piece_model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = Aligner(byte_level_json, piece_model)
         for block, batch in cut_blocks(batches, BLOCK_BYTES):
-            figures, digests, owner, pair = _align(aligner, pc.fill_null(batch.column("text"), ""))
+            figures, digests, owner, pair, times = _align_parts(aligner, pc.fill_null(batch.column("text"), ""))
             pairs, place = np.unique(pair, return_inverse=True)
-            width = max(len(pairs), 1)
-            held, times = np.unique(owner * width + place, return_counts=True)
             yield one_row(
                 block=block, doc_id=batch.column("doc_id"), **{k: pa.array(v) for k, v in figures.items()}, groups_sha256=pa.array(digests, pa.string()),
-                pairs=pa.array(pairs), docs_with=pa.array(np.bincount(held % width, minlength=len(pairs))), n_pairs=len(pairs),
-                starts=packed(np.searchsorted(held, np.arange(len(batch) + 1) * width)), places=packed(held % width), times=packed(times),
+                pairs=pa.array(pairs), docs_with=pa.array(np.bincount(place, minlength=len(pairs))), n_pairs=len(pairs),
+                starts=packed(np.searchsorted(owner, np.arange(len(batch) + 1))), places=packed(place), times=packed(times),
             )
 
     return run
@@ -222,8 +245,8 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             cell = {name: batch.column(name)[row] for name in batch.schema.names}
-            value = found_values(cell["found"], cell["n_pairs"].as_py())[unpacked(cell["places"])]
-            times, starts = unpacked(cell["times"]), unpacked(cell["starts"])
+            value = found_values(cell["found"], cell["n_pairs"].as_py())[unpacked(cell["places"].as_py())]
+            times, starts = unpacked(cell["times"].as_py()), unpacked(cell["starts"].as_py())
             total = lambda each: pa.array(np.diff(np.concatenate([[0], np.cumsum(each)])[starts]))
             columns = [cell[c].values for c in ("doc_id", *_FIGURES, "groups_sha256")]
             yield pa.record_batch([*columns, total(times * (value & 1)), total(times * (value >> 1))], ["doc_id", *_FIGURES, "groups_sha256", "n_best", "count_sum"])
