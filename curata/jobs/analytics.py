@@ -10,6 +10,7 @@ from curata.functions.text import PLAIN_DECIMAL, fold, strip_ws
 from curata.operators.rules import RULE, SEVERITY
 from curata.operators.sequence import with_neighbor, with_running
 from curata.plans.curation import Curation
+from curata.plans.records import patient_records
 
 WIDE_TESTS = ("CBC", "HBA1C", "LDL", "TSH", "GLUCOSE")
 
@@ -257,3 +258,8 @@ def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     out = pairs.join(side("a"), "code_a").join(side("b"), "code_b")
     lift = F.col("patients") * total / (F.col("patients_a").cast("double") * F.col("patients_b"))
     return out.select("code_a", "code_b", "patients", "patients_a", "patients_b", lift.alias("lift"))
+
+
+def patient_record_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each de-identified patient's whole record, visits in time order with their labs."""
+    return patient_records(Curation.from_feeds(spark, data_dir))

@@ -13,6 +13,7 @@ from curata.plans import history
 from curata.plans.curation import Curation
 from curata.session import new_run_dir
 from curata.sources import feeds
+from curata.streaming.buckets import BUCKET, BucketStore, bucket_of
 
 
 def visit_order(df: DataFrame) -> list:
@@ -27,9 +28,13 @@ def merge_visits(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, "visit_id", visit_order(rows))
 
 
-def visit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per visit id across all visit feed files."""
-    return merge_visits(feeds.typed_visits(spark, data_dir))
+def visit_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None, buckets: int = 16) -> DataFrame:
+    """Merge the visit feed into the stored table of ``table_dir``, which holds one
+    current row per visit id; a later delivery rewrites only the buckets it touches."""
+    store = BucketStore(spark, table_dir or new_run_dir(spark, "visits"), buckets)
+    rows = feeds.typed_visits(spark, data_dir).filter(F.col("visit_id").isNotNull())
+    store.merge("visits", rows, ["visit_id"], merge_visits)
+    return store.output("visits") if store.has_output("visits") else rows
 
 
 def feed_files_in_order(rows: DataFrame) -> list[str]:
@@ -57,20 +62,34 @@ def resumable_visit_load(
     return spark.read.parquet(resumed.compact())
 
 
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = Curation.from_feeds(spark, data_dir)
-    amended = history.amendments(feeds.read_raw(spark, data_dir, "patient_amendments"))
-    return history.versions(run.kept_patients, amended)
+def stored_history(spark: SparkSession, data_dir: str, table_dir: str | None = None, buckets: int = 16) -> DataFrame:
+    """Merge the amendments into the stored patient dimension of ``table_dir``.
 
+    Beside the versions, the table's folder keeps the amendments seen so far, since a
+    late one can come before others.  Only patients in the buckets of new amendments get
+    their versions anew: superseded ones are closed in place."""
+    store = BucketStore(spark, table_dir or new_run_dir(spark, "patient_history"), buckets)
+    raw = feeds.read_raw(spark, data_dir, "patient_amendments")
+    first = not store.has_output("versions")
+    touched = store.merge("amendments", raw, ["patient_id"], lambda df: df.distinct())
+    touched = list(range(buckets)) if first else touched
+    if touched:
+        of_patient = bucket_of("patient_id", buckets=buckets)
+        kept = Curation.from_feeds(spark, data_dir).kept_patients.filter(of_patient.isin(touched))
+        known = store.stored("amendments", touched).drop(BUCKET) if store.has_output("amendments") else raw
+        versions = history.versions(kept, history.amendments(known)).withColumn(BUCKET, of_patient)
+        store.write_output("versions", history.deidentify(versions, keep=[BUCKET]), touched)
+    return store.output("versions")
 
-def scd2_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def scd2_patient_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Type-2 versions of the de-identified patient dimension."""
-    return history.deidentify(_versions(spark, data_dir))
+    return stored_history(spark, data_dir, table_dir)
 
 
-def patient_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_current_state(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Current de-identified state of each surviving, undeleted patient."""
-    hist = scd2_patient_history(spark, data_dir).filter("is_current")
+    hist = stored_history(spark, data_dir, table_dir).filter("is_current")
     return hist.select(
         "patient_id_hash", "first_name", "last_name", "date_of_birth", "gender", F.col("effective_from").alias("last_changed_at")
     )

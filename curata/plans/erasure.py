@@ -28,7 +28,7 @@ from curata.functions.text import strip_ws
 from curata.operators.rules import RULE, any_null
 from curata.plans.curation import VISIT_REQUIRED, visits_per_code, visits_per_provider
 from curata.plans.runner import AUDIT, CURATED, QUARANTINE
-from curata.session import new_run_dir, path_exists, staging_dir
+from curata.session import path_exists, staging_dir
 from curata.sinks import tables
 from curata.sinks.audit import AuditTrail
 from curata.sources import feeds
@@ -78,20 +78,12 @@ class Erasure:
         same = (F.col(key) if isinstance(key, str) else key) == F.col("_gone")
         before, removed = table.count(), table.join(lost, same, "left_semi").count()
         if removed:
-            staged = new_run_dir(self.spark, f"erasure-{name}")
-            table.join(lost, same, "left_anti").write.parquet(staged)
-            self._replace(name, staged, table, write)
+            with staging_dir(self.spark, f"erasure-{name}", keep_on_error=True) as staged:
+                table.join(lost, same, "left_anti").write.parquet(staged)
+                write(self.spark.read.schema(table.schema).parquet(staged))
             self.audit.append([("ERASURE", name, f"{removed} rows removed")])
         return name, before, before - removed
 
-    def _replace(self, name: str, staged: str, like: DataFrame, write: Callable[[DataFrame], None]) -> None:
-        try:
-            write(self.spark.read.schema(like.schema).parquet(staged))
-        except Exception as error:
-            raise RuntimeError(f"replacing {name} failed; the rows that stay are in {staged}") from error
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
     def run(self) -> list[tuple[str, int, int]]:
         """Erases, and returns name, rows before and rows after of every table."""
         with staging_dir(self.spark, "erasure") as folder:

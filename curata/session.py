@@ -42,14 +42,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 @contextmanager
-def staging_dir(spark: SparkSession, label: str) -> Iterator[str]:
-    """A fresh folder under the work root, removed when the block ends."""
+def staging_dir(spark: SparkSession, label: str, keep_on_error: bool = False) -> Iterator[str]:
+    """A fresh folder under the work root, removed when the block ends.  With
+    ``keep_on_error`` it stays if the block fails, and the error names it: for rows
+    that are about to replace those of a table."""
     path = new_run_dir(spark, label)
     try:
         yield path
-    finally:
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    except BaseException as error:
+        if keep_on_error:
+            error.add_note(f"The staged rows are kept in {path}")
+        else:
+            _remove(spark, path)
+        raise
+    _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

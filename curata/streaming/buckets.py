@@ -19,13 +19,13 @@ the touched buckets, not with the whole history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.session import path_exists
+from curata.session import path_exists, staging_dir
 
 BUCKET = "bucket"
 BATCH = "batch"
@@ -80,6 +80,30 @@ class BucketStore:
             .parquet(f"{self.root}/output/{name}")
         )
 
+    def merge(self, name: str, rows: DataFrame, key: Sequence[Column | str], merged: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Merge ``rows`` into the output table ``name``, reading and rewriting only the
+        buckets of their keys; returns those.
+
+        ``merged`` reduces stored and new rows of some buckets to the rows to store.
+        It must depend on the rows alone, so that loading rows again changes nothing."""
+        with staging_dir(self.spark, f"merge-{name}", keep_on_error=True) as staging:
+            new = rows.withColumn(BUCKET, bucket_of(*key, buckets=self.buckets))
+            new.write.partitionBy(BUCKET).parquet(f"{staging}/new")
+            new = self.spark.read.schema(new.schema).parquet(f"{staging}/new")
+            touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+            if touched:
+                if self.has_output(name):
+                    new = self.stored(name, touched).unionByName(new)
+                result = merged(new)
+                result.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{staging}/merged")
+                self.write_output(name, self.spark.read.schema(result.schema).parquet(f"{staging}/merged"), touched)
+        return touched
+
+    def stored(self, name: str, buckets: Sequence[int]) -> DataFrame:
+        """The output rows of some buckets, with their bucket."""
+        df = self.spark.read.parquet(f"{self.root}/output/{name}")
+        return df.filter(F.col(BUCKET).isin(list(buckets)) & ~F.col(MARKER)).drop(MARKER)
+
     def has_output(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.root}/output/{name}")
 
