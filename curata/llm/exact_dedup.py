@@ -13,8 +13,10 @@ space is replaced by one space.
    ``bucket_entries`` entries, the directory doubles (one more prefix bit) and
    only overfull buckets split.  Chained entries share every bit, so a bucket
    of one hash is never split.
-4. The index is written to the session's shared folder by owner tasks, each of
-   which holds one range of buckets.  Every document then looks its entry up.
+4. Owner tasks write the index to the session's shared folder, each bucket whole
+   and in order of its hashes; the directory is stored beside it.
+5. A document's hash leads through the directory to its bucket, and there along
+   the chain to the entry of its text.
 
 Defined cases: a null text counts as empty.  A null id never becomes the
 keeper while the group has another id, and a group of null ids only has a null
@@ -27,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.session import new_run_dir
+from curata.session import new_run_dir, staging_dir
 
 #: Runs of ASCII white space other than a single space.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -69,30 +71,49 @@ def _split_buckets(entries: DataFrame, bucket_entries: int, hash_bits: int) -> D
     return placed
 
 
-def build_index(docs: DataFrame, bucket_entries: int = 1 << 17, hash_bits: int = 64) -> DataFrame:
+def build_index(docs: DataFrame, bucket_entries: int = 1 << 12, hash_bits: int = 64) -> DataFrame:
     """One entry per distinct text, stored by bucket in the shared folder:
     hash, digest (SHA-256), keep_id, group_size, depth, bucket."""
-    folder = new_run_dir(docs.sparkSession, "exact-index")
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "exact-index")
     texts = _addressed(docs, hash_bits).groupBy("hash", "body").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = texts.select("hash", F.unhex(F.sha2("body", 256)).alias("digest"), "keep_id", "group_size")
-    entries.write.parquet(f"{folder}/entries")
-    entries = docs.sparkSession.read.parquet(f"{folder}/entries")
-    placed = _split_buckets(entries, bucket_entries, hash_bits)
-    # Leading bits shifted back give each bucket's place on the hash's number line.
-    placed.repartitionByRange("hash").sortWithinPartitions("hash", "digest").write.parquet(f"{folder}/index")
-    return docs.sparkSession.read.parquet(f"{folder}/index")
+    with staging_dir(spark, "exact-entries") as staging:
+        texts.select("hash", F.unhex(F.sha2("body", 256)).alias("digest"), "keep_id", "group_size").write.parquet(staging)
+        placed = _split_buckets(spark.read.parquet(staging), bucket_entries, hash_bits)
+        # Its bits moved back to the front give a bucket's first hash: a range of those holds whole buckets.
+        owner = F.expr(f"shiftleft(bucket, {hash_bits} - depth)")
+        placed.repartitionByRange(owner).sortWithinPartitions("hash", "digest").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def build_directory(index: DataFrame) -> tuple[DataFrame, int]:
+    """The stored directory of an index (slot, depth, bucket) and its own depth.
+
+    Slots are all prefixes of as many bits as the deepest bucket has; a bucket of
+    fewer bits fills several slots in a row."""
+    buckets = index.select("depth", "bucket").distinct()
+    depth = buckets.agg(F.max("depth")).first()[0] or 0
+    slots = F.expr(f"sequence(shiftleft(bucket, {depth} - depth), shiftleft(bucket + 1, {depth} - depth) - 1)")
+    folder = new_run_dir(index.sparkSession, "exact-directory")
+    buckets.select(F.explode(slots).alias("slot"), "depth", "bucket").write.parquet(folder)
+    return index.sparkSession.read.parquet(folder), depth
+
+
+def look_up(docs: DataFrame, index: DataFrame, directory: DataFrame, depth: int, hash_bits: int = 64) -> DataFrame:
+    """Each document's id with the index entry of its text."""
+    rows = _addressed(docs, hash_bits).select("doc_id", "hash", F.unhex(F.sha2("body", 256)).alias("digest"))
+    addressed = rows.withColumn("slot", _prefix(depth, hash_bits)).join(directory, "slot").drop("slot")
+    return addressed.join(index, ["depth", "bucket", "hash", "digest"])
 
 
-def exact_duplicates(docs: DataFrame, bucket_entries: int = 1 << 17, hash_bits: int = 64) -> DataFrame:
+def exact_duplicates(docs: DataFrame, bucket_entries: int = 1 << 12, hash_bits: int = 64) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     ``bucket_entries`` is the number of entries at which a bucket splits;
     ``hash_bits`` shortens the hash, which only tests of chaining need.
     """
-    index = build_index(docs, bucket_entries, hash_bits).select("hash", "digest", "keep_id", "group_size")
-    rows = _addressed(docs, hash_bits).select("doc_id", "hash", F.unhex(F.sha2("body", 256)).alias("digest"))
-    found = rows.join(index, ["hash", "digest"])
-    return found.select(
+    index = build_index(docs, bucket_entries, hash_bits)
+    directory, depth = build_directory(index)
+    return look_up(docs, index, directory, depth, hash_bits).select(
         "doc_id",
         "keep_id",
         "group_size",
