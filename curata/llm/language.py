@@ -8,8 +8,8 @@ bits per character, and the least wins.
 
 The automata are trained on a bounded sample, see :func:`train`: an excerpt from
 anywhere in each of some documents, drawn by a hash of the id.  Whole
-documents are parsed, many stretches of ``STRETCH`` characters in step; a phrase
-ends where its stretch ends, for every language alike.
+documents are parsed, many stretches of ``STRETCH`` characters in step; phrases
+that cross from one stretch into the next are then joined up.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0, as
 is every text if there is nothing to learn from.  Ties go to the language that
@@ -34,10 +34,10 @@ def _only_letters(text: str) -> str:
     return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
 
 
-def suffix_automaton(text: np.ndarray, symbols: int) -> np.ndarray:
-    """``next[state, symbol]`` of the automaton of all substrings of ``text``
-    (numbers below ``symbols``); -1 where no substring goes on.  State 0 is the
-    empty string."""
+def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
+    """The automaton of all substrings of ``text`` (a list of symbols): for every
+    state, the state that each possible next symbol leads to.  State 0 is the empty
+    string."""
     step, link, length = [{}], [-1], [0]
     last = 0
     for c in text.tolist():
@@ -64,14 +64,45 @@ def suffix_automaton(text: np.ndarray, symbols: int) -> np.ndarray:
                     step[at][c] = twin
                     at = link[at]
         last = new
-    table = np.full((len(step), symbols), -1, np.int32)
-    for state, edges in enumerate(step):
-        table[state, list(edges)] = list(edges.values())
-    return table
+    return step
+
+
+def lay_out(step: list[dict[int, int]], symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An automaton as one sparse table.  The edge of ``state`` for ``symbol``, if it
+    has one, is at place ``base[state] + symbol``: there ``owner`` holds the state and
+    ``target`` where the edge leads.  Rows overlap, but no two edges share a place."""
+    sizes, window = np.array([len(e) for e in step]), np.arange(256)[:, None]
+    base, free = np.zeros(len(step), np.int64), np.ones(2 * (symbols + sizes.sum() + 256), bool)
+    begin, before = 0, 0
+    for state in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
+        # Shorter rows may fit into the gaps that longer ones left.
+        begin = begin if sizes[state] == before else 0
+        before = sizes[state]
+        edges = np.fromiter(step[state], np.int64, before)
+        while True:
+            if begin + 256 + symbols > len(free):
+                free = np.concatenate([free, np.ones(len(free), bool)])
+            fits = free[begin + window + edges].all(axis=1)
+            if fits.any():
+                break
+            begin += 256
+        begin += int(fits.argmax())
+        base[state] = begin
+        free[begin + edges] = False
+    single = np.flatnonzero(sizes == 1)
+    free = np.concatenate([free, np.ones(symbols + len(single), bool)])
+    places = symbols + np.flatnonzero(free[symbols:])[: len(single)]
+    base[single] = places - np.array([next(iter(step[s])) for s in single], np.int64)
+    end = int(base.max()) + symbols
+    owner, target = np.full(end, -1, np.int32), np.zeros(end, np.int32)
+    states = np.repeat(np.arange(len(step)), sizes)
+    at = base[states] + np.fromiter((c for e in step for c in e), np.int64, len(states))
+    owner[at], target[at] = states, np.fromiter((t for e in step for t in e.values()), np.int64, len(states))
+    return base, owner, target
 
 
 class CrossParser:
-    """The automata of all languages in one table, and how to read text."""
+    """The automata of all languages in one sparse table, and how to read text."""
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
@@ -80,17 +111,23 @@ class CrossParser:
         self.symbol = np.ones(sys.maxunicode + 1, np.uint16)
         self.symbol[[i for i in range(sys.maxunicode + 1) if chr(i).isalpha()]] = 0
         self.symbol[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
-        width, tables, at = len(letters) + 2, [], 0
-        self.roots, self.bits = [], []
-        for name in self.languages:
-            table = suffix_automaton(self.symbol[_codes(samples[name])], width)
-            tables.append(np.where(table >= 0, table * width + at, -1).astype(np.int32).ravel())
-            self.roots.append(at)
-            self.bits.append(np.log2(max(len(samples[name]), 2)))
-            at += table.size
+        width = len(letters) + 2
+        automata = [suffix_automaton(self.symbol[_codes(samples[name])]) for name in self.languages]
+        self.bits = [np.log2(max(len(samples[name]), 2)) for name in self.languages]
         # Nothing goes on from the last state: whatever follows opens a phrase.
-        self.closed = at
-        self.next = np.concatenate([*tables, np.full(width, -1, np.int32)])
+        self.closed = sum(len(a) for a in automata)
+        self.opening = np.full((len(automata), width), self.closed, np.int32)
+        bases, owners, targets, state, place = [], [], [], 0, 0
+        for i, automaton in enumerate(automata):
+            base, owner, target = lay_out(automaton, width)
+            self.opening[i, list(automaton[0])] = np.array(list(automaton[0].values()), np.int32) + state
+            bases.append(base + place)
+            owners.append(np.where(owner >= 0, owner + state, -1))
+            targets.append(target + state)
+            state, place = state + len(automaton), place + len(owner)
+        self.base = np.concatenate([*bases, [0]]).astype(np.int32)
+        self.owner = np.concatenate([*owners, np.full(width, -1)]).astype(np.int32)
+        self.target = np.concatenate([*targets, np.zeros(width)]).astype(np.int32)
 
     def read(self, text: str) -> np.ndarray:
         """Symbols of a text, with one separator for all that is between letters."""
@@ -100,28 +137,59 @@ class CrossParser:
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases that each text needs in each language."""
-        owner = np.repeat(np.arange(len(texts)), [-(-len(t) // STRETCH) for t in texts])
+        lengths = np.array([len(t) for t in texts])
+        owner = np.repeat(np.arange(len(texts)), -(-lengths // STRETCH))
         data = np.concatenate([*texts, np.zeros(1, np.uint16)]).astype(np.int32)
-        begins = np.concatenate([np.arange(0, len(t), STRETCH) for t in texts])
-        ends = np.minimum(begins + STRETCH, np.array([len(t) for t in texts])[owner])
-        base = (np.cumsum([len(t) for t in texts]) - [len(t) for t in texts])[owner]
-        order = np.argsort(begins - ends, kind="stable")
-        size, at = (ends - begins)[order], (base + begins)[order].astype(np.int64)
-        roots = np.array(self.roots, np.int32)[:, None]
-        count = np.zeros((len(roots), len(order)), np.int64)
+        begins = np.concatenate([np.arange(0, n, STRETCH) for n in lengths])
+        sizes = np.minimum(STRETCH, lengths[owner] - begins)
+        begins = begins + (np.cumsum(lengths) - lengths)[owner]
+        order = np.argsort(-sizes, kind="stable")
+        at = begins[order].astype(np.int64)
+        count = np.zeros((len(self.languages), len(order)), np.int64)
         state = np.full(count.shape, self.closed, np.int32)
-        active = np.searchsorted(-size, -np.arange(size.max(initial=0)), "left")
+        active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
         for i, n in enumerate(active):
             symbol = data[at[:n] + i]
-            after = self.next[state[:, :n] + symbol]
-            stuck = after < 0
-            count[:, :n] += stuck
-            fresh = self.next[roots + symbol]
-            state[:, :n] = np.where(stuck, np.where(fresh < 0, self.closed, fresh), after)
-        total = np.zeros((len(texts), len(roots)), np.int64)
-        np.add.at(total, owner[order], count.T)
+            place = self.base[state[:, :n]] + symbol
+            goes_on = self.owner[place] == state[:, :n]
+            count[:, :n] += ~goes_on
+            state[:, :n] = np.where(goes_on, self.target[place], self.opening[:, symbol])
+        in_order = np.argsort(order)
+        count, state = count[:, in_order], state[:, in_order]
+        self._join_up(data, begins, sizes, np.flatnonzero(owner[1:] == owner[:-1]) + 1, count, state)
+        total = np.zeros((len(texts), len(self.languages)), np.int64)
+        np.add.at(total, owner, count.T)
         return total
 
+    def _join_up(self, data: np.ndarray, begins: np.ndarray, sizes: np.ndarray, later: np.ndarray, count: np.ndarray, state: np.ndarray) -> None:
+        """Corrects ``count`` and the final ``state`` of stretches that go on with a text.
+
+        Each was read as if a phrase began with it.  It is read again from there and from
+        where the stretch before ended, until both readings agree, mostly after a few letters."""
+        base, owner, target = memoryview(self.base), memoryview(self.owner), memoryview(self.target)
+        for language, opening in enumerate(self.opening.tolist() if len(later) else []):
+            for k in later.tolist():
+                alone, joined, more = self.closed, int(state[language, k - 1]), 0
+                for begin in range(int(begins[k]), int(begins[k] + sizes[k]), 64):
+                    for c in data[begin : min(begin + 64, begins[k] + sizes[k])].tolist():
+                        if alone == joined:
+                            break
+                        place = base[alone] + c
+                        if owner[place] == alone:
+                            alone = target[place]
+                        else:
+                            alone, more = opening[c], more - 1
+                        place = base[joined] + c
+                        if owner[place] == joined:
+                            joined = target[place]
+                        else:
+                            joined, more = opening[c], more + 1
+                    if alone == joined:
+                        break
+                count[language, k] += more
+                if alone != joined:
+                    state[language, k] = joined
+
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         read = [self.read(t or "") for t in texts]
         known = np.array([len(r) > 0 for r in read], bool) & bool(self.languages)

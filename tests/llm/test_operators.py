@@ -73,6 +73,16 @@ def test_overfull_buckets_split_and_keep_ranges(docs):
     assert (spans["max"].to_numpy()[:-1] < spans["min"].to_numpy()[1:]).all()
 
 
+def test_documents_find_their_entry_through_the_directory(docs):
+    index = exact_dedup.build_index(docs, bucket_entries=4)
+    directory, depth = exact_dedup.build_directory(index)
+    assert exact_dedup.look_up(docs, index, directory, depth).count() == docs.count()
+    slots = directory.orderBy("slot").collect()
+    assert depth > 0 and len({r.slot for r in slots}) == len(slots)
+    wrong = directory.withColumn("bucket", directory.bucket + 1)
+    assert exact_dedup.look_up(docs, index, wrong, depth).count() == 0
+
+
 def test_contamination(spark, docs, nothing):
     texts = dict(made_up_texts())
     found = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
@@ -225,16 +235,42 @@ def test_languages_are_learned_from_any_part_of_a_text(spark):
     assert parser.predict([text(["ba", "do", "ki"]), text(["ul", "en", "az"])])[0] == ["xx", "yy"]
 
 
-def test_phrases_are_the_longest_known():
-    sample, text = "abcabdabce", "abcexabdabcab"
-    parser = language.CrossParser({"xx": sample})
+def longest_phrases(text: str, sample: str) -> int:
     n, at = 0, 0
     while at < len(text):
         end = at + 1
         while end < len(text) and text[at : end + 1] in sample:
             end += 1
         n, at = n + 1, end
-    assert parser.phrases([parser.read(text)]).tolist() == [[n]]
+    return n
+
+
+def test_phrases_are_the_longest_known():
+    parser = language.CrossParser({"xx": "abcabdabce"})
+    text = "abcexabdabcab"
+    assert parser.phrases([parser.read(text)]).tolist() == [[longest_phrases(text, "abcabdabce")]]
+
+
+def test_phrases_of_long_texts_in_several_languages(monkeypatch):
+    """Phrases cross the stretches in which texts are read, also where a text repeats
+    itself so that two readings of it never agree."""
+    monkeypatch.setattr(language, "STRETCH", 50)
+    rng = np.random.default_rng(8)
+    draw = lambda letters, n: "".join(rng.choice(list(letters), n))
+    samples = {"xx": draw("abcd", 600), "yy": draw("cdefg", 500) + "abab" * 20, "zz": "ab" * 40}
+    texts = [draw("abcdefg", n) for n in (1, 49, 50, 51, 730)] + ["ab" * 300, samples["xx"][100:400], "q" * 120, draw("ab", 1000)]
+    parser = language.CrossParser(samples)
+    expected = [[longest_phrases(t, samples[name]) for name in parser.languages] for t in texts]
+    assert parser.phrases([parser.read(t) for t in texts]).tolist() == expected
+
+
+def test_scripts_of_many_letters_take_little_memory():
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    sample = "".join(letters[i - 1] for i in np.random.default_rng(9).zipf(1.3, 40_000).clip(max=3000))
+    parser = language.CrossParser({"xx": sample})
+    assert sum(v.nbytes for v in vars(parser).values() if isinstance(v, np.ndarray)) < 20_000_000
+    text = sample[500:900] + sample[:300]
+    assert parser.phrases([parser.read(text)]).tolist() == [[longest_phrases(text, sample)]]
 
 
 def test_apportionment_gives_each_seat_to_the_highest_quotient():
