@@ -95,6 +95,11 @@ def patient_current_state(spark: SparkSession, data_dir: str, table_dir: str | N
     )
 
 
+def visit_patient_versions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Each published visit with its patient's names, birth date and gender as they were then."""
+    return history.at_visits(Curation.from_feeds(spark, data_dir).fact_visit(), stored_history(spark, data_dir, table_dir))
+
+
 def _folded(text: Column) -> Column:
     """Text for comparison regardless of case; sharp s equals a double s."""
     return F.replace(F.lower(F.upper(text)), F.lit("ß"), F.lit("ss"))

@@ -10,6 +10,7 @@ from curata.functions.dates import ltz_micros, ntz_micros
 from curata.functions.text import MISSING_TOKENS, has_edge_ws, normalize_code, normalize_test_name, null_tokens, parse_decimal
 from curata.operators.rules import NULL_VIOLATION, RULE, any_null
 from curata.plans.curation import VISIT_REQUIRED, Curation
+from curata.plans.root_causes import root_causes
 from curata.sources import feeds
 
 DAY_MICROS = 86_400_000_000
@@ -245,3 +246,8 @@ def curated_run_diff(spark: SparkSession, data_dir: str, cut_off: str = "2025-01
         F.when(F.col("change") == "changed", F.col("differing")).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
         F.when(F.col("change") == "removed", F.col("failed")).alias("rule"),
     )
+
+
+def quarantine_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why rows were rejected, per feed file, so that its sender knows what to repair."""
+    return root_causes(*[feeds.read_raw(spark, data_dir, t) for t in ("patient_records", "visit_records", "lab_results", "icd_codes")])

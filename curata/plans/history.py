@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curata.functions.dates import FEED_DATE_FORMATS, parse_timestamp
+from curata.functions.dates import FEED_DATE_FORMATS, ntz_micros, parse_timestamp
 from curata.functions.privacy import hash_id, mask_name
 from curata.functions.text import clean_name, strip_ws
 from curata.operators.sequence import with_neighbor, with_running_many
@@ -106,3 +106,27 @@ def deidentify(hist: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataF
         "is_current",
         *keep,
     )
+
+
+def at_visits(fact_visit: DataFrame, hist: DataFrame) -> DataFrame:
+    """Each visit with the version of its patient that was valid at the time.
+
+    ``hist`` holds versions as :func:`deidentify` gives them.  A visit before the first
+    version takes that one.  A visit without a patient, or after the patient was
+    deleted, has nulls.  Versions and visits of a patient are put in one order, where the
+    last version before a visit is its own, so they never multiply.
+    """
+    shown = [*ATTRS, "effective_from"]
+    patient = ["patient_id_hash"]
+    ends = F.when(~F.col("is_current"), F.unix_micros("effective_to")).alias("ends")
+    versions = hist.select(*patient, F.unix_micros("effective_from").alias("_at"), F.struct(*shown, ends).alias("_version"))
+    # The first version also holds for all time before it.
+    first = versions.groupBy(*patient).agg(F.min_by("_version", "_at").alias("_version")).withColumn("_at", F.lit(-(2**62)))
+    visits = fact_visit.select("visit_id", "visit_date", *patient)
+    dated = visits.filter(F.col("patient_id_hash").isNotNull()).withColumns({"_at": ntz_micros("visit_date"), "_kind": F.lit(1)})
+    events = dated.unionByName(versions.unionByName(first).withColumn("_kind", F.lit(0)), allowMissingColumns=True)
+    bucket = F.floor(F.col("_at") / F.lit(30 * DAY_MICROS))
+    events = with_running_many(events, patient, ["_at", "_kind", "visit_id"], [("_version", "_valid", "last")], bucket)
+    holds = F.coalesce(F.col("_at") < F.col("_valid.ends"), F.lit(True))
+    found = events.filter(F.col("_kind") == 1).select(*visits.columns, *[F.when(holds, F.col(f"_valid.{c}")).alias(c) for c in shown])
+    return found.unionByName(visits.filter(F.col("patient_id_hash").isNull()), allowMissingColumns=True)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from curata.functions.dates import ltz_micros, ntz_micros
 from curata.functions.text import fold
 from curata.operators.sequence import with_running
+from curata.session import new_run_dir
 
 MISSED = ("cancelled", "no show")
 DAY_MICROS = 86_400_000_000
@@ -56,6 +57,13 @@ def accuracy(scored: DataFrame, prediction: str = "prediction", label: str = "la
     return float(value) if value is not None else float("nan")
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once: fitting reads it many times, and scoring once more."""
+    folder = new_run_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @dataclass
 class Scored:
     predictions: DataFrame
@@ -99,7 +107,7 @@ def visit_features(fact_visit: DataFrame) -> DataFrame:
 
 def cancellation_risk(fact_visit: DataFrame, seed: int = 7) -> Scored:
     """Train on completed vs cancelled/missed visits; score scheduled ones."""
-    feats = visit_features(fact_visit.filter(F.col("visit_date").isNotNull()))
+    feats = _stored(visit_features(fact_visit.filter(F.col("visit_date").isNotNull())), "visit-features")
     labelled = feats.filter(F.col("label").isNotNull())
     stages = [
         StringIndexer(inputCol="provider_id", outputCol="provider_ix", handleInvalid="keep"),
@@ -133,7 +141,7 @@ def code_suggestions(fact_visit: DataFrame, seed: int = 7, num_features: int = 1
         F.concat(F.lit("site_"), F.regexp_replace(fold("location"), r"\W+", "_")),
         F.concat(F.lit("prov_"), F.lower(F.coalesce("provider_id", F.lit("")))),
     )
-    v = fact_visit.select("visit_id", "icd_code", "icd_valid_flag", "reason_for_visit", text.alias("text"))
+    v = _stored(fact_visit.select("visit_id", "icd_code", "icd_valid_flag", "reason_for_visit", text.alias("text")), "visit-texts")
     # Featurising is stateless and applies to any visit; only training rows
     # need a label index.
     featurize = Pipeline(
