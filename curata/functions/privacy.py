@@ -11,6 +11,8 @@ key or a tampered ciphertext never decrypts to readable rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,17 @@ def hash_id(c: Column | str) -> Column:
     return F.sha2(as_col(c).cast("string"), 256)
 
 
+def hmac_sha256(spark: SparkSession, c: Column | str, key: bytes) -> Column:
+    """Lower-case hex HMAC-SHA-256 of the text under ``key``; null stays null.
+
+    Unlike :func:`hash_id`, nobody without the key can recompute it from a guessed text.
+    """
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (secret(spark, bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    message = F.encode(as_col(c), "UTF-8")
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
+
+
 # JSON formats that keep every microsecond of timestamp columns.
 JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

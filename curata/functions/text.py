@@ -124,6 +124,11 @@ def fold(c: Column | str) -> Column:
     return F.lower(strip_ws(c))
 
 
+def case_folded(c: Column | str) -> Column:
+    """Text for comparison regardless of case; sharp s equals a double s."""
+    return F.replace(F.lower(F.upper(as_col(c))), F.lit("ß"), F.lit("ss"))
+
+
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 

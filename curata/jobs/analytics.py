@@ -11,6 +11,7 @@ from curata.operators.rules import RULE, SEVERITY
 from curata.operators.sequence import with_neighbor, with_running
 from curata.plans.curation import Curation
 from curata.plans.records import patient_records
+from curata.plans.release import coarsened_release
 
 WIDE_TESTS = ("CBC", "HBA1C", "LDL", "TSH", "GLUCOSE")
 
@@ -263,3 +264,9 @@ def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_record_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each de-identified patient's whole record, visits in time order with their labs."""
     return patient_records(Curation.from_feeds(spark, data_dir))
+
+
+def research_release(spark: SparkSession, data_dir: str, k: int = 5, key: bytes = b"release-1") -> DataFrame:
+    """Visits with their lab results under keyed pseudonyms; at least ``k`` patients share
+    the traits shown.  Give every release a secret key of its own."""
+    return coarsened_release(_run(spark, data_dir), k, key)

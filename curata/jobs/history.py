@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.functions.text import strip_ws
+from curata.functions.text import case_folded, strip_ws
 from curata.operators.components import connected_components
 from curata.operators.upsert import ResumableLoad, latest_per_key
 from curata.plans import history
 from curata.plans.curation import Curation
+from curata.plans.masters import merged_patients
 from curata.session import new_run_dir
 from curata.sources import feeds
 from curata.streaming.buckets import BUCKET, BucketStore, bucket_of
@@ -100,11 +101,6 @@ def visit_patient_versions(spark: SparkSession, data_dir: str, table_dir: str |
     return history.at_visits(Curation.from_feeds(spark, data_dir).fact_visit(), stored_history(spark, data_dir, table_dir))
 
 
-def _folded(text: Column) -> Column:
-    """Text for comparison regardless of case; sharp s equals a double s."""
-    return F.replace(F.lower(F.upper(text)), F.lit("ß"), F.lit("ss"))
-
-
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient ids that likely denote one person, grouped transitively.
 
@@ -113,10 +109,16 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     case-folded).
     """
     p = Curation.from_feeds(spark, data_dir).clean_patients.filter(F.col("patient_id").isNotNull())
-    by_id = p.select(F.col("patient_id").alias("id"), F.concat(F.lit("i:"), _folded(strip_ws("patient_id"))).alias("key"))
+    by_id = p.select(F.col("patient_id").alias("id"), F.concat(F.lit("i:"), case_folded(strip_ws("patient_id"))).alias("key"))
     demo_ok = F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("date_of_birth").isNotNull()
-    demo_key = F.concat_ws("\u001f", F.lit("d"), _folded(F.col("first_name")), _folded(F.col("last_name")), F.col("date_of_birth").cast("string"))
+    demo_key = F.concat_ws("\u001f", F.lit("d"), case_folded(F.col("first_name")), case_folded(F.col("last_name")), F.col("date_of_birth").cast("string"))
     by_demo = p.select(F.col("patient_id").alias("id"), F.when(demo_ok, demo_key).alias("key"))
     comp = connected_components(by_id.unionByName(by_demo))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select("id", "component", "cluster_size").toDF("patient_id", "cluster_id", "cluster_size")
+
+
+def master_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One merged patient per identity cluster, with the visits of all its ids and how
+    many of them curation left without a patient."""
+    return merged_patients(Curation.from_feeds(spark, data_dir), patient_identity_clusters(spark, data_dir))

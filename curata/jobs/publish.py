@@ -7,6 +7,7 @@ needed, uses a random 256-bit key that lives only in memory for the call.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from curata.operators.rules import RULE, SEVERITY
 from curata.plans.curation import Curation, CurationOptions
 from curata.plans.erasure import Erasure, deletion_requests
+from curata.plans.incremental import IncrementalCuration
 from curata.plans.reprocessing import reprocess
 from curata.plans.runner import CURATED, QUARANTINE, counts_frame, curate, stage
 from curata.session import new_run_dir, staging_dir
@@ -112,3 +114,20 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str, output_dir: str | N
     what passes now; distinct rows per entity, rule before and rule after."""
     raw = [feeds.read_raw(spark, data_dir, n) for n in ("patient_records", "visit_records", "lab_results", "icd_codes")]
     return reprocess(spark, raw, output_dir or new_run_dir(spark, "quarantine_reprocess"), key or os.urandom(32))
+
+
+def incremental_curation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut_off: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+    options: CurationOptions | None = None,
+) -> DataFrame:
+    """Curate the rows extracted before ``cut_off``, then bring the stored tables up to
+    date with all others; rows before, removed, added and after per table."""
+    *raw, codes = [feeds.read_raw(spark, data_dir, n) for n in ("patient_records", "visit_records", "lab_results", "icd_codes")]
+    early = F.coalesce(F.col("extracted_at") < F.lit(cut_off), F.lit(False))
+    known = [df.filter(early) for df in raw]
+    store = IncrementalCuration(spark, output_dir or new_run_dir(spark, "incremental_curation"), options)
+    store.update(known, [], codes)
+    return store.changes(store.update([df.filter(~early) for df in raw], known, codes))
