@@ -14,6 +14,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from curata.functions.privacy import decrypt_row, encrypt_row, secret
+from curata.functions.text import case_folded
 from curata.jobs import history, reports, workbooks
 from curata.operators.components import connected_components
 from curata.operators.upsert import ResumableLoad
@@ -89,7 +90,7 @@ def test_a_long_chain_is_one_cluster(spark):
 
 def test_sharp_s_folds_to_double_s(spark):
     text = spark.createDataFrame([("Weiß",), ("WEISS",), ("weiss",)], "t string")
-    assert text.select(history._folded(F.col("t"))).distinct().count() == 1
+    assert text.select(case_folded("t")).distinct().count() == 1
 
 
 def test_every_reference_check_is_reported(spark):
