@@ -47,7 +47,7 @@ def feed_files_in_order(rows: DataFrame) -> list[str]:
 def resumable_visit_load(
     spark: SparkSession, data_dir: str, target: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
-    """Load visit feed files one at a time into the merged visit table.
+    """Load visit feed files in order into the merged visit table.
 
     With ``stop_after`` the first attempt stops after that many files, as a
     crash would; a second attempt then resumes from the ledger.  The result

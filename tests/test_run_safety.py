@@ -82,6 +82,26 @@ def test_files_that_sort_before_committed_ones_take_no_ones_place(spark, scratch
     assert sorted(r.visit_id for r in load.table().collect()) == ["V-a", "V-b", "V-c", "V-d"]
 
 
+def test_small_files_are_committed_together_and_a_stop_loses_none(spark, scratch_dir, monkeypatch):
+    names = [f"f{i:02}" for i in range(12)]
+    rows = spark.createDataFrame([(f"V-{n}-{k}", "DR1", TS, n) for n in names for k in range(2)], "visit_id string, provider_id string, extracted_at timestamp, source_file string")
+    load = ResumableLoad(spark, scratch_dir, history.merge_visits, step_rows=6)
+    assert load.load(rows, names, stop_after=4) == 4
+    steps = lambda: sorted(sorted(r.files) for r in load.committed().groupBy("delta").agg(F.collect_list("source_file").alias("files")).collect())
+    assert steps() == [names[:3], names[3:4]]
+
+    # The next attempt stops between a step's rows and its ledger entry.
+    ledger, load.ledger_path = load.ledger_path, "no-such-scheme://ledger"
+    monkeypatch.setattr(load, "committed", lambda: spark.read.parquet(ledger))
+    with pytest.raises(Exception, match="no-such-scheme"):
+        load.load(rows, names)
+    load = ResumableLoad(spark, scratch_dir, history.merge_visits)
+    assert load.table().count() == 8
+    assert load.load(rows, names) == 8
+    assert steps() == [names[:3], names[3:4], names[4:]]
+    assert load.table().count() == 24
+
+
 def test_a_long_chain_is_one_cluster(spark):
     links = [(i, str(k)) for i in range(200) for k in (i, i + 1)] + [(900, None), (901, "x")]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "id long, key string")).collect()))
