@@ -133,7 +133,6 @@ class Erasure:
         names = [r["table_name"] for r in self.spark.read.parquet(path + tables.SCHEMA_SUFFIX).select("table_name").collect()]
         of_quarantine = lambda name: tables.read_partitioned(self.spark, rejected(name.removesuffix("_quarantine")))
         stored = {n: of_quarantine(n) if n.endswith("_quarantine") else self.spark.read.parquet(curated(n)) for n in names}
-        copies = self.spark.read.schema("payload BINARY, table_name STRING").parquet(path)
-        held = {r["table_name"]: r["count"] for r in copies.groupBy("table_name").count().collect()}
+        held = tables.encrypted_rows(self.spark, path)
         if any(held.get(n, 0) != df.count() for n, df in stored.items()):
             tables.encrypt_tables(self.spark, stored, self.root, self.key)

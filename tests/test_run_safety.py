@@ -137,6 +137,21 @@ def test_damaged_ciphertext_is_an_error(spark, scratch_dir):
         tables.read_encrypted(spark, path, key)
 
 
+def test_an_encrypted_copy_is_not_larger_than_its_table(spark, scratch_dir):
+    rows = spark.range(20000).select(
+        "id", F.sha2(F.col("id").cast("string"), 256).alias("hash"), F.lit("Eastgate").alias("site"), F.lit(None).cast("string").alias("none"),
+        F.timestamp_micros(F.col("id") * 1000001).alias("at"), F.timestamp_micros(F.col("id")).cast("timestamp_ntz").alias("local"), F.current_date().alias("day"),
+    )
+    rows.write.parquet(f"{scratch_dir}/plain")
+    table, key = spark.read.parquet(f"{scratch_dir}/plain"), os.urandom(32)
+    path = tables.encrypt_tables(spark, {"t": table, "nothing": table.limit(0)}, scratch_dir, key)
+    size = lambda folder: sum(os.path.getsize(os.path.join(at, n)) for at, _, names in os.walk(folder) for n in names if n.endswith(".parquet"))
+    assert size(path) < 1.1 * size(f"{scratch_dir}/plain")
+    back = tables.read_encrypted(spark, path, key)
+    assert back["t"].schema == table.schema and back["nothing"].count() == 0
+    assert back["t"].exceptAll(table).isEmpty() and back["t"].count() == 20000
+
+
 def test_no_plan_spells_out_the_key(spark, scratch_dir):
     key = os.urandom(32)
     rows = spark.range(3).select(encrypt_row(["id"], secret(spark, key)).alias("payload"))
