@@ -7,29 +7,35 @@ a file or key that many of them share costs few rows on the way.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curata.functions.text import null_tokens
 from curata.operators.rules import DUPLICATE_RECORD, NULL_VIOLATION, RULE, union_by_name
 from curata.plans.curation import CHECKS, LAB_REQUIRED, ORPHAN_VISIT_ID, PATIENT_REQUIRED, VISIT_REQUIRED, Curation, CurationOptions
 
-_WAS, _ROW = "_was_", "_delivered"
+_GIVEN, _ROW = "_given", "_delivered"
 _COUNTED = ["source_file", "entity", "rule", "cause"]
 
 
 def _with_delivered(raw: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Adds what checking may change: the required values as delivered, and a digest of the row."""
+    """Adds what checking may change, in few bytes since it passes through all joins: one
+    bit per required column that was delivered, and 128 bits of a digest of the row."""
     cells = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in raw.schema]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256))
-    return raw.withColumns({**{_WAS + c: F.col(c) for c in required}, _ROW: digest})
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256)), 1, 16)
+    value = lambda c: null_tokens(c) if isinstance(raw.schema[c].dataType, T.StringType) else F.col(c)
+    given = reduce(add, [F.when(value(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(required)])
+    return raw.withColumns({_GIVEN: given, _ROW: digest})
 
 
 def _null_cause(required: Sequence[str]) -> Column:
-    """The first required column that is null, and whether anything was delivered in it.
-    Checking has already turned tokens for missing values into nulls in both."""
-    kinds = [F.when(F.col(c).isNull(), F.concat(F.lit(c), F.when(F.col(_WAS + c).isNull(), ":missing").otherwise(":unreadable"))) for c in required]
+    """The first required column that is null, and whether anything was delivered in it."""
+    was = lambda i: F.col(_GIVEN).bitwiseAND(1 << i) != 0
+    kinds = [F.when(F.col(c).isNull(), F.concat(F.lit(c), F.when(was(i), ":unreadable").otherwise(":missing"))) for i, c in enumerate(required)]
     return F.coalesce(*kinds)
 
 

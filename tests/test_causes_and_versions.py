@@ -95,3 +95,11 @@ def test_versions_at_visits_match_a_plain_join(spark, scratch_dir):
             assert (r.effective_from, r.first_name, r.gender) == (valid.effective_from, valid.first_name, valid.gender)
         else:
             assert r.effective_from != r.effective_from
+
+
+def test_causes_carry_few_bytes_a_row(spark):
+    from curata.plans.root_causes import _with_delivered
+
+    rows = spark.createDataFrame([("V1", "N/A"), (None, "CBC")], "visit_id string, test_name string")
+    added = _with_delivered(rows, ["visit_id", "test_name"]).drop("visit_id", "test_name").collect()
+    assert [(r._given, len(r._delivered), len(r)) for r in added] == [(1, 16, 2), (2, 16, 2)]
