@@ -79,7 +79,7 @@ class Erasure:
         before, removed = table.count(), table.join(lost, same, "left_semi").count()
         if removed:
             with staging_dir(self.spark, f"erasure-{name}", keep_on_error=True) as staged:
-                table.join(lost, same, "left_anti").write.parquet(staged)
+                table.join(lost, same, "left_anti").write.parquet(staged, compression=tables.COMPRESSION)
                 write(self.spark.read.schema(table.schema).parquet(staged))
             self.audit.append([("ERASURE", name, f"{removed} rows removed")])
         return name, before, before - removed
@@ -94,10 +94,10 @@ class Erasure:
             rejected = lambda name: f"{self.root}/{QUARANTINE}/{name}_quarantine"
 
             def of_curated(name: str, key: str, gone: DataFrame) -> tuple[str, int, int]:
-                return self._rewrite(name, lambda: self.spark.read.parquet(curated(name)), key, gone, lambda df: df.write.mode("overwrite").parquet(curated(name)))
+                return self._rewrite(name, lambda: self.spark.read.parquet(curated(name)), key, gone, lambda df: df.write.mode("overwrite").parquet(curated(name), compression=tables.COMPRESSION))
 
             def of_quarantine(name: str, key: Column | str, gone: DataFrame) -> tuple[str, int, int]:
-                write = lambda df: df.write.mode("overwrite").partitionBy(RULE).parquet(rejected(name))
+                write = lambda df: df.write.mode("overwrite").partitionBy(RULE).parquet(rejected(name), compression=tables.COMPRESSION)
                 return self._rewrite(f"{name}_quarantine", lambda: tables.read_partitioned(self.spark, rejected(name)), key, gone, write)
 
             # A run without pseudonyms keys its patients by their ids.

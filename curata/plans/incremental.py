@@ -27,6 +27,7 @@ from curata.plans.curation import Curation, CurationOptions, visits_per_code, vi
 from curata.plans.runner import AUDIT, stage_audited
 from curata.session import path_exists, staging_dir
 from curata.sinks.audit import AuditTrail
+from curata.sinks.tables import COMPRESSION
 from curata.sources import feeds
 
 GENERATION = "generation"
@@ -64,7 +65,7 @@ class IncrementalCuration:
         self.spark.createDataFrame([(base, generation)], "base INT, generation INT").write.mode("append").parquet(f"{self.root}/ledger")
 
     def _write(self, df: DataFrame, name: str, generation: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/{GENERATION}={generation}")
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/{GENERATION}={generation}", compression=COMPRESSION)
 
     def _touched(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/touched/{REPLACED_BY[name]}").withColumnRenamed(GENERATION, "_since")

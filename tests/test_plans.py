@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from curata.jobs import analytics, audit, core, history, reports, workbooks
 from curata.operators.rules import tag_duplicates, untagged
+from curata.plans.curation import Curation
 
 # Jobs that write tables or train models are exercised elsewhere.
 WRITING = {"resumable_visit_load", "patient_identity_clusters"}
@@ -59,3 +60,14 @@ def test_results_survive_repartitioning(spark):
         assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_lab_checks_shuffle_whole_rows_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Curation.from_feeds(spark, data_dir("sf0.001")).tagged_labs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert sum("test_value" in line and "accession_no" in line for line in below) == 1
