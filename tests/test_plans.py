@@ -71,3 +71,8 @@ def test_lab_checks_shuffle_whole_rows_once(spark):
     lines = plan.splitlines()
     below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     assert sum("test_value" in line and "accession_no" in line for line in below) == 1
+
+
+def test_rejects_are_gathered_without_repeating_the_checks(spark):
+    read = core.quarantine_union(spark, data_dir("sf0.001")).inputFiles()
+    assert read and not any("visit_records" in file for file in read)
