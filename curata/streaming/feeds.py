@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.functions.privacy import JSON_OPTIONS
 from curata.plans import history
 from curata.plans.curation import Curation
 from curata.session import path_exists
@@ -126,6 +125,14 @@ def provider_daily_count_stream(spark: SparkSession, visits_dir: str, root: str,
 # ------------------------------------------------------------ lab-visit join
 
 
+def labs_and_visits(labs: DataFrame, visits: DataFrame) -> DataFrame:
+    """Both feeds as one table.  Rows stay columns, so that a later batch reads only the
+    fields it joins."""
+    return labs.select("visit_id", F.struct(*labs.columns).alias("lab")).unionByName(
+        visits.select("visit_id", F.struct(*visits.columns).alias("visit")), allowMissingColumns=True
+    )
+
+
 def lab_visit_join_stream(
     spark: SparkSession, labs_dir: str, visits_dir: str, root: str, files_per_batch: int = 1, buckets: int = 16
 ) -> DataFrame:
@@ -141,21 +148,16 @@ def lab_visit_join_stream(
     store = BucketStore(spark, root, buckets)
     labs = _stream(spark, labs_dir, "lab_results", files_per_batch)
     visits = _stream(spark, visits_dir, "visit_records", files_per_batch)
-    both = labs.select(F.lit("lab").alias("kind"), "visit_id", F.to_json(F.struct(*labs.columns), JSON_OPTIONS).alias("payload")).unionByName(
-        visits.select(F.lit("visit").alias("kind"), "visit_id", F.to_json(F.struct(*visits.columns), JSON_OPTIONS).alias("payload"))
-    )
-    template = spark.createDataFrame([], "kind STRING, visit_id STRING, payload STRING")
-    lab_schema, visit_schema = feeds.RAW_SCHEMAS["lab_results"], feeds.RAW_SCHEMAS["visit_records"]
+    both = labs_and_visits(labs, visits)
+    template = spark.createDataFrame([], both.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = store.land("events", batch, ["visit_id"], batch_id)
         if not touched:
             return
         rows = store.rows("events", template, touched)
-        lab_rows = feeds.null_all_tokens(
-            rows.filter(F.col("kind") == "lab").select(F.from_json("payload", lab_schema, JSON_OPTIONS).alias("r"), BUCKET).select("r.*", BUCKET)
-        )
-        visit_rows = rows.filter(F.col("kind") == "visit").select(F.from_json("payload", visit_schema, JSON_OPTIONS).alias("r")).select("r.*")
+        lab_rows = feeds.null_all_tokens(rows.filter(F.col("lab").isNotNull()).select("lab.*", BUCKET))
+        visit_rows = rows.filter(F.col("visit").isNotNull()).select("visit.*")
         current = merge_visits(feeds.type_visits(visit_rows)).select(
             F.col("visit_id").alias("_v"), "provider_id", "visit_date", "patient_id"
         )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from curata.jobs import analytics, audit, core, history, reports, workbooks
 from curata.operators.rules import tag_duplicates, untagged
 from curata.plans.curation import Curation
+from curata.sources import feeds
+from curata.streaming.feeds import labs_and_visits
 
 # Jobs that write tables or train models are exercised elsewhere.
 WRITING = {"resumable_visit_load", "patient_identity_clusters"}
@@ -76,3 +78,10 @@ def test_lab_checks_shuffle_whole_rows_once(spark):
 def test_rejects_are_gathered_without_repeating_the_checks(spark):
     read = core.quarantine_union(spark, data_dir("sf0.001")).inputFiles()
     assert read and not any("visit_records" in file for file in read)
+
+
+def test_labs_joined_from_both_feeds_read_only_their_fields(spark, tmp_path):
+    both = labs_and_visits(*[feeds.read_raw(spark, data_dir("sf0.001"), name) for name in ("lab_results", "visit_records")])
+    both.limit(10).write.parquet(f"{tmp_path}/both")
+    plan = spark.read.schema(both.schema).parquet(f"{tmp_path}/both").select("lab.test_value", "visit.visit_date")._jdf.queryExecution().executedPlan().toString()
+    assert "test_value" in plan and "source_file" not in plan
