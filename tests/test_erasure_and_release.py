@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
 from curata.functions.privacy import hash_id
 from curata.jobs import publish
+from curata.plans import reprocessing
 from curata.plans.erasure import Erasure, deletion_requests
 from curata.sinks import tables
 from curata.sources import feeds
@@ -72,4 +74,14 @@ def test_released_rows_take_their_dependents_along(spark, extracts):
     }
     visits = spark.read.parquet(f"{out}/curated/fact_visit")
     assert "_content" not in visits.columns
+    assert reprocessing.NUMBER not in visits.columns
     assert visits.filter("visit_id = 'V5' and patient_id_hash is not null").count() == 1
+
+
+def test_distinct_rows_are_stored_with_how_often_they_were_sent(spark, scratch_dir):
+    # Made-up rows; the last two differ only in which column is null, so their hashes agree.
+    sent = [("a", "1"), ("a", "1"), (None, None), (None, None), (None, None), ("b", "2"), ("c", None), (None, "c")]
+    rows = reprocessing.store_distinct(spark.createDataFrame(sent, "x string, y string"), scratch_dir)
+    assert {(r.x, r.y): r[reprocessing.SENT] for r in rows.collect()} == Counter(sent)
+    assert rows.select(reprocessing.NUMBER).distinct().count() == rows.count() == 5
+    assert Counter(tuple(r) for r in reprocessing.as_sent(rows).select("x", "y").collect()) == Counter(sent)
