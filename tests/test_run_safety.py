@@ -19,7 +19,7 @@ from curata.jobs import history, reports, workbooks
 from curata.operators.components import connected_components
 from curata.operators.upsert import ResumableLoad
 from curata.plans.curation import Curation
-from curata.plans.runner import curate
+from curata.plans.runner import curate, stage
 from curata.session import work_root
 from curata.sinks import tables
 from curata.sinks.audit import read_audit
@@ -181,3 +181,14 @@ def test_a_workbook_without_a_needed_column_is_refused(spark):
     cells = spark.createDataFrame(rows, "workbook string, sheet string, row_idx bigint, cells array<string>")
     with pytest.raises(ValueError, match="w.xlsx/patients: patient_id .found first_name, last_name"):
         workbooks.Workbooks(cells).check_columns()
+
+
+def test_staged_rows_hold_no_pseudonyms(spark, scratch_dir):
+    run = Curation.from_feeds(spark, data_dir("sf0.001"))
+    whole = run.fact_visit(), run.fact_lab()
+    stage(spark, run, scratch_dir)
+    for name in ("tagged_visits", "tagged_labs"):
+        assert "patient_id_hash" not in spark.read.parquet(f"{scratch_dir}/{name}").columns
+    for before, after in zip(whole, (run.fact_visit(), run.fact_lab()), strict=True):
+        assert before.columns == after.columns
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
