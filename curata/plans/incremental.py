@@ -46,6 +46,18 @@ def _ids(df: DataFrame, column: str, name: str = "key") -> DataFrame:
     return known.select(F.col(column).alias(name)).distinct()
 
 
+def count_changes(old: DataFrame, new: DataFrame) -> tuple[int, int]:
+    """How many rows only ``old`` and only ``new`` hold, copies counted and null equal to
+    null.  Rows are compared by 128 bits of hashes, so that no whole row is shuffled."""
+    # A hash skips nulls, so which columns are null is hashed too.
+    values = [*old.columns, *[F.col(c).isNull() for c in old.columns]]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)]
+    both = old.select(*hashes, F.lit(-1).alias("n")).unionByName(new.select(*hashes, F.lit(1).alias("n")))
+    changed = both.groupBy("h1", "h2").agg(F.sum("n").alias("n"))
+    count = lambda n: F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0))
+    return tuple(changed.select(count(-F.col("n")), count(F.col("n"))).first())
+
+
 class IncrementalCuration:
     def __init__(self, spark: SparkSession, root: str, options: CurationOptions | None = None):
         self.spark, self.root, self.options = spark, root.rstrip("/"), options or CurationOptions()
@@ -170,11 +182,10 @@ class IncrementalCuration:
         found = []
         for name in TABLES:
             before = old = self.table(name, generation - 1)
-            new = self.table(name, generation)
-            after = new.count()
+            new = self.spark.read.parquet(f"{self.root}/{name}").filter(F.col(GENERATION) == generation).drop(GENERATION)
             if name in REPLACED_BY:
                 touched = self._touched(name).filter(F.col("_since") == generation)
                 old = old.join(touched, self._key(name) == F.col("key"), "left_semi")
-                new = self.spark.read.parquet(f"{self.root}/{name}").filter(F.col(GENERATION) == generation).drop(GENERATION)
-            found.append((name, before.count(), old.exceptAll(new).count(), new.exceptAll(old).count(), after))
+            rows, removed, added = before.count(), *count_changes(old, new)
+            found.append((name, rows, removed, added, rows - removed + added))
         return self.spark.createDataFrame(found, "table_name STRING, rows_before BIGINT, removed BIGINT, added BIGINT, rows_after BIGINT")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curata.jobs import analytics, history, publish
 from curata.plans.curation import Curation
-from curata.plans.incremental import TABLES, IncrementalCuration
+from curata.plans.incremental import TABLES, IncrementalCuration, count_changes
 from curata.sources import feeds
 
 EARLY, LATE = (dt.datetime(year, 6, 1, tzinfo=dt.timezone.utc) for year in (2024, 2025))
@@ -65,6 +65,13 @@ def test_late_rows_change_old_verdicts(spark, deliver):
     }
 
 
+def test_changes_count_copies_and_tell_nulls_apart(spark):
+    rows = lambda *found: spark.createDataFrame(found, "x string, y double")
+    old, new = rows(("a", 1.0), ("a", 1.0), ("b", None), (None, None)), rows(("a", 1.0), ("b", 0.0), (None, None), (None, None), (None, 2.0))
+    assert count_changes(old, new) == (old.exceptAll(new).count(), new.exceptAll(old).count()) == (2, 3)
+    assert count_changes(old.limit(0), new.limit(0)) == (0, 0)
+
+
 def test_updates_in_any_number_give_the_tables_of_one_run(spark, scratch_dir):
     folder = data_dir("sf0.001")
     *raw, codes = [feeds.read_raw(spark, folder, n) for n in ("patient_records", "visit_records", "lab_results", "icd_codes")]
