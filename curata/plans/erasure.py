@@ -7,8 +7,9 @@ visits.  A published visit holds no patient id, and no pseudonym either if its p
 was unknown, so the visit feed says whose it was.
 
 Each table is first asked which of its rows go.  A table without any is left as it is;
-of the others the rows that stay are staged in the work folder and then replace the
-table.  If that fails, the staged rows are kept and the error names their folder.
+of the others the rows that stay are written once, to a folder beside the table, whose
+files then take the place of the table's.  If that fails, the files not yet moved are
+kept and the error names their folder.
 Running an erasure again finishes one that was interrupted, and otherwise changes
 nothing.
 
@@ -28,7 +29,7 @@ from curata.functions.text import strip_ws
 from curata.operators.rules import RULE, any_null
 from curata.plans.curation import VISIT_REQUIRED, visits_per_code, visits_per_provider
 from curata.plans.runner import AUDIT, CURATED, QUARANTINE
-from curata.session import path_exists, staging_dir
+from curata.session import move_files, path_exists, staging_dir
 from curata.sinks import tables
 from curata.sinks.audit import AuditTrail
 from curata.sources import feeds
@@ -71,16 +72,18 @@ class Erasure:
         typed.groupBy("visit_id").agg(F.bool_or(~any_null(typed, VISIT_REQUIRED)).alias("published")).write.parquet(f"{folder}/visits")
         self.of_visits = self.spark.read.parquet(f"{folder}/visits")
 
-    def _rewrite(self, name: str, read: Callable[[], DataFrame], key: Column | str, gone: DataFrame, write: Callable[[DataFrame], None]) -> tuple[str, int, int]:
-        """Removes the rows of a stored table whose ``key`` is the only column of ``gone``."""
+    def _rewrite(self, name: str, path: str, table: DataFrame, key: Column | str, gone: DataFrame, *by: str) -> tuple[str, int, int]:
+        """Removes the rows of a stored table, partitioned ``by`` some columns, whose ``key`` is the only column of ``gone``."""
         (column,) = gone.columns
-        table, lost = read(), gone.select(F.col(column).alias("_gone"))
+        lost = gone.select(F.col(column).alias("_gone"))
         same = (F.col(key) if isinstance(key, str) else key) == F.col("_gone")
         before, removed = table.count(), table.join(lost, same, "left_semi").count()
         if removed:
-            with staging_dir(self.spark, f"erasure-{name}", keep_on_error=True) as staged:
-                table.join(lost, same, "left_anti").write.parquet(staged, compression=tables.COMPRESSION)
-                write(self.spark.read.schema(table.schema).parquet(staged))
+            store = lambda df, folder: df.write.mode("overwrite").partitionBy(*by).parquet(folder, compression=tables.COMPRESSION)
+            with staging_dir(self.spark, "erasure", keep_on_error=True, beside=path) as staged:
+                store(table.join(lost, same, "left_anti"), staged)
+                store(self.spark.createDataFrame([], table.schema), path)
+                move_files(self.spark, staged, path)
             self.audit.append([("ERASURE", name, f"{removed} rows removed")])
         return name, before, before - removed
 
@@ -94,11 +97,10 @@ class Erasure:
             rejected = lambda name: f"{self.root}/{QUARANTINE}/{name}_quarantine"
 
             def of_curated(name: str, key: str, gone: DataFrame) -> tuple[str, int, int]:
-                return self._rewrite(name, lambda: self.spark.read.parquet(curated(name)), key, gone, lambda df: df.write.mode("overwrite").parquet(curated(name), compression=tables.COMPRESSION))
+                return self._rewrite(name, curated(name), self.spark.read.parquet(curated(name)), key, gone)
 
             def of_quarantine(name: str, key: Column | str, gone: DataFrame) -> tuple[str, int, int]:
-                write = lambda df: df.write.mode("overwrite").partitionBy(RULE).parquet(rejected(name), compression=tables.COMPRESSION)
-                return self._rewrite(f"{name}_quarantine", lambda: tables.read_partitioned(self.spark, rejected(name)), key, gone, write)
+                return self._rewrite(f"{name}_quarantine", rejected(name), tables.read_partitioned(self.spark, rejected(name)), key, gone, RULE)
 
             # A run without pseudonyms keys its patients by their ids.
             person = "patient_id_hash" if "patient_id_hash" in self.spark.read.parquet(curated("dim_patient")).columns else "patient_id"

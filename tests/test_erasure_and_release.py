@@ -9,7 +9,7 @@ import pytest
 
 from curata.functions.privacy import hash_id
 from curata.jobs import publish
-from curata.plans import reprocessing
+from curata.plans import erasure, reprocessing
 from curata.plans.erasure import Erasure, deletion_requests
 from curata.sinks import tables
 from curata.sources import feeds
@@ -62,6 +62,22 @@ def test_erasure_follows_padded_ids_to_visits_and_labs(spark, extracts):
     assert again == [(name, after, after) for name, (_, after) in ((n, found[n]) for n, _, _ in again)]
 
 
+def test_rows_that_stay_are_written_once_and_kept_if_they_cannot_be_moved(spark, extracts, monkeypatch):
+    out, written = f"{extracts}/out", []
+
+    def stuck(_, source: str, target: str) -> None:
+        written.append((source, target))
+        raise OSError("made-up failure of the storage")
+
+    monkeypatch.setattr(erasure, "move_files", stuck)
+    with pytest.raises(OSError, match="made-up failure") as error:
+        publish.patient_erasure(spark, extracts, out, KEY)
+    ((source, target),) = written
+    assert target == f"{out}/curated/dim_patient"
+    assert any(source in note for note in error.value.__notes__)
+    assert (spark.read.parquet(source).count(), spark.read.parquet(target).count()) == (1, 0)
+
+
 def test_released_rows_take_their_dependents_along(spark, extracts):
     out = f"{extracts}/out"
     found = {(r.entity, r.rule_before, r.rule_after): r["rows"] for r in publish.quarantine_reprocess(spark, extracts, out, KEY).collect()}

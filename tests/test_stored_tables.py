@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from curata.jobs import history
+from curata.sinks import blocks
 from curata.sources import feeds
 
 
@@ -49,3 +53,12 @@ def test_late_amendments_close_versions_in_place(spark, scratch_dir):
     assert spans(history.scd2_patient_history(spark, first, table)) == [("F", 1, 10), ("F", 1, 99), ("F", 1, 99), ("X", 10, 99)]
     assert spans(history.scd2_patient_history(spark, later, table)) == [("F", 1, 5), ("F", 1, 6), ("F", 1, 99), ("M", 5, 10), ("X", 10, 99)]
     assert history.patient_current_state(spark, later, table).count() == 2
+
+
+def test_blocks_store_only_recurring_values_with_a_dictionary():
+    # Made-up rows: a number that never recurs, and a name that always does.
+    rows = pa.RecordBatch.from_pydict({"number": list(range(1000)), "name": ["ann"] * 1000, "parts": [[1]] * 1000})
+    (block,) = blocks.pack(iter([rows]))
+    stored = pq.ParquetFile(pa.BufferReader(block.column("payload")[0].as_buffer())).metadata.row_group(0)
+    assert [stored.column(i).has_dictionary_page for i in range(2)] == [False, True]
+    assert pa.Table.from_batches(blocks.unpack(iter([block]))).to_pylist() == rows.to_pylist()
